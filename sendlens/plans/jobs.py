@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cube as cube_ops
 from ..operators import dimensions, enrich, states
 from ..sources.tables import read_source_tables
-from . import analyses
+from . import analyses, checks, report
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -125,3 +125,118 @@ def source_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_routing(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.industry_routing(_cube(spark, folder))
+
+
+# ---------------------------------------------------------------- reconciliation
+
+
+
+def _cube_and_source(spark: SparkSession, folder: str):
+    t = _tables(spark, folder)
+    return cube_ops.build_cube(t.sends, t.leads, t.accounts), checks.source_daily_totals(t.sends), t
+
+
+def check_total_sends(spark: SparkSession, folder: str) -> DataFrame:
+    cube, source, _ = _cube_and_source(spark, folder)
+    return checks.check_total_sends(cube, source)
+
+
+def check_cohort_split(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_cohort_split(_cube(spark, folder))
+
+
+def check_cohort_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_cohort_domain(_cube(spark, folder))
+
+
+def check_recipient_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_recipient_domain(_cube(spark, folder))
+
+
+def check_duplicate_sends(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_duplicate_sends(_tables(spark, folder).sends)
+
+
+def check_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    cube, source, _ = _cube_and_source(spark, folder)
+    return checks.check_date_coverage(cube, source)
+
+
+def check_warmup_excluded(spark: SparkSession, folder: str) -> DataFrame:
+    cube, source, _ = _cube_and_source(spark, folder)
+    return checks.check_warmup_excluded(cube, source)
+
+
+def check_rate_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_rate_bounds(_cube(spark, folder))
+
+
+def check_industry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_industry_coverage(_cube(spark, folder))
+
+
+def check_source_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_source_mapping(_tables(spark, folder).leads)
+
+
+def check_window_total(spark: SparkSession, folder: str) -> DataFrame:
+    cube, source, _ = _cube_and_source(spark, folder)
+    return checks.check_window_total(cube, source)
+
+
+def check_window_cohort_split(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_window_cohort_split(_cube(spark, folder))
+
+
+def check_outcome_totals(spark: SparkSession, folder: str) -> DataFrame:
+    cube, source, _ = _cube_and_source(spark, folder)
+    return checks.check_outcome_totals(cube, source)
+
+
+def reconciliation_suite(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return checks.reconciliation_suite(t.sends, t.leads, t.accounts)
+
+
+def reconciliation_gate(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return report.reconciliation_gate(cube_ops.build_cube(t.sends, t.leads, t.accounts), t.sends)
+
+
+def cohort_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.cohort_flag_audit(_tables(spark, folder).leads)
+
+
+# ---------------------------------------------------------------- report sections
+
+
+def portfolio_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return report.portfolio_snapshot(_cube(spark, folder))
+
+
+def cohort_split(spark: SparkSession, folder: str) -> DataFrame:
+    return report.cohort_split(_cube(spark, folder))
+
+
+def weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return report.weekly_trend(_cube(spark, folder))
+
+
+def snapshot_table(spark: SparkSession, folder: str) -> DataFrame:
+    return report.snapshot_table(report.portfolio_snapshot(_cube(spark, folder)))
+
+
+def cohort_table(spark: SparkSession, folder: str) -> DataFrame:
+    return report.cohort_table(report.cohort_split(_cube(spark, folder)))
+
+
+def window_sender_section(spark: SparkSession, folder: str) -> DataFrame:
+    return report.window_sender_section(_cube(spark, folder))
+
+
+def window_recipient_section(spark: SparkSession, folder: str) -> DataFrame:
+    return report.window_recipient_section(_cube(spark, folder))
+
+
+def window_industry_section(spark: SparkSession, folder: str) -> DataFrame:
+    return report.window_industry_section(_cube(spark, folder))

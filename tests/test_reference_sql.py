@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import analyses, jobs
+from sendlens.plans import analyses, checks, jobs, report
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -31,6 +31,22 @@ CASES = {
     "source_breakdown": (jobs.source_breakdown, analyses.SOURCE_BREAKDOWN_SQL),
     "industry_routing": (jobs.industry_routing, analyses.INDUSTRY_ROUTING_SQL),
 }
+CASES.update({name: (getattr(jobs, name), sql) for name, sql in checks.CHECK_SQL.items()})
+CASES.update(
+    {
+        "reconciliation_suite": (jobs.reconciliation_suite, checks.RECONCILIATION_SUITE_SQL),
+        "reconciliation_gate": (jobs.reconciliation_gate, checks.RECONCILIATION_GATE_SQL),
+        "cohort_flag_audit": (jobs.cohort_flag_audit, checks.COHORT_FLAG_AUDIT_SQL),
+        "portfolio_snapshot": (jobs.portfolio_snapshot, report.PORTFOLIO_SNAPSHOT_SQL),
+        "cohort_split": (jobs.cohort_split, report.COHORT_SPLIT_SQL),
+        "weekly_trend": (jobs.weekly_trend, report.WEEKLY_TREND_SQL),
+        "snapshot_table": (jobs.snapshot_table, report.SNAPSHOT_TABLE_SQL),
+        "cohort_table": (jobs.cohort_table, report.COHORT_TABLE_SQL),
+        "window_sender_section": (jobs.window_sender_section, report.WINDOW_SENDER_SECTION_SQL),
+        "window_recipient_section": (jobs.window_recipient_section, report.WINDOW_RECIPIENT_SECTION_SQL),
+        "window_industry_section": (jobs.window_industry_section, report.WINDOW_INDUSTRY_SECTION_SQL),
+    }
+)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
