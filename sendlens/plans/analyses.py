@@ -98,18 +98,22 @@ def top_cells(
     )
 
 
-TOP_CELLS_SQL = with_cube(f"""
+def top_cells_sql(min_sends: int = 50_000, min_opps: int = 10, k: int = 20) -> str:
+    return with_cube(f"""
 SELECT cohort_type, sender_esp, recipient_class, lead_source,
        sum(sends) AS sends, sum(opportunities) AS opps,
        {per_sql('sum(sends)', 'sum(opportunities)')} AS emails_per_opp,
        {pct_sql('sum(opportunities)', 'sum(sends)', 4)} AS opp_rate_pct
 FROM cube WHERE send_week >= DATE '2025-01-01'
 GROUP BY cohort_type, sender_esp, recipient_class, lead_source
-HAVING sum(sends) >= 50000 AND sum(opportunities) >= 10
+HAVING sum(sends) >= {min_sends} AND sum(opportunities) >= {min_opps}
 ORDER BY emails_per_opp ASC NULLS LAST, cohort_type, sender_esp, recipient_class, lead_source
-LIMIT 20
+LIMIT {k}
 """)
 
+
+TOP_CELLS_SQL = top_cells_sql()
+
 # ---------------------------------------------------------------- source decay
 
 
@@ -150,12 +154,13 @@ def source_decay(
     ).orderBy(*[F.col(c).asc_nulls_last() for c in keys])
 
 
-SOURCE_DECAY_SQL = with_cube(f"""
+def source_decay_sql(min_sends: int = 5000) -> str:
+    return with_cube(f"""
 , weekly AS (
   SELECT lead_source, cohort_type, send_week, sum(sends) AS sends,
          {scaled_pct_sql('sum(human_replies)', 'sum(sends)', 4)} AS hrr_units
   FROM cube WHERE send_week >= DATE '2025-12-29' - INTERVAL 56 DAY
-  GROUP BY lead_source, cohort_type, send_week HAVING sum(sends) >= 5000),
+  GROUP BY lead_source, cohort_type, send_week HAVING sum(sends) >= {min_sends}),
 lagged AS (
   SELECT *, lag(hrr_units) OVER (PARTITION BY lead_source, cohort_type ORDER BY send_week) AS prev_units
   FROM weekly)
@@ -167,6 +172,9 @@ SELECT lead_source, cohort_type, send_week, sends,
 FROM lagged
 """)
 
+
+SOURCE_DECAY_SQL = source_decay_sql()
+
 # ---------------------------------------------------------------- rankings
 
 
@@ -367,8 +375,9 @@ SD_SQL = (
     " / 10000.0 END"
 )
 
-CELL_VARIANCE_SQL = with_cube(f"""
-, weekly AS ({_weekly_cells_sql("send_week >= DATE '2025-12-29' - INTERVAL 84 DAY")}),
+def cell_variance_sql(min_sends: int = 5000) -> str:
+    return with_cube(f"""
+, weekly AS ({_weekly_cells_sql("send_week >= DATE '2025-12-29' - INTERVAL 84 DAY", min_sends)}),
 stats AS (
   SELECT {CELL_KEYS_SQL}, count(*) AS n, sum(CAST(hrr_units AS HUGEINT)) AS s,
          sum(CAST(hrr_units AS HUGEINT) * hrr_units) AS ss
@@ -381,6 +390,9 @@ SELECT {CELL_KEYS_SQL}, n AS weeks_with_data,
 FROM stats
 """)
 
+
+CELL_VARIANCE_SQL = cell_variance_sql()
+
 # ---------------------------------------------------------------- power baseline
 
 
@@ -470,15 +482,19 @@ def industry_routing(
     )
 
 
-INDUSTRY_ROUTING_SQL = with_cube(f"""
+def industry_routing_sql(min_sends: int = 5000) -> str:
+    return with_cube(f"""
 , kept AS (
   SELECT cohort_type, industry, sender_esp, recipient_class, sum(sends) AS sends,
          sum(human_replies) AS hr
   FROM cube WHERE send_week >= DATE '2025-12-29' - INTERVAL 28 DAY
-  GROUP BY cohort_type, industry, sender_esp, recipient_class HAVING sum(sends) >= 5000),
+  GROUP BY cohort_type, industry, sender_esp, recipient_class HAVING sum(sends) >= {min_sends}),
 ranked AS (
   SELECT *, rank() OVER (PARTITION BY cohort_type, industry ORDER BY {ratio_sql('hr', 'sends')} DESC) AS r
   FROM kept)
 SELECT cohort_type, industry, sender_esp, recipient_class, sends, {pct_sql('hr', 'sends', 3)} AS hrr_pct
 FROM ranked WHERE r = 1
 """)
+
+
+INDUSTRY_ROUTING_SQL = industry_routing_sql()

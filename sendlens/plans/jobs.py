@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cube as cube_ops
 from ..operators import dimensions, enrich, states
 from ..sources.tables import read_source_tables
-from . import analyses, checks, report
+from . import analyses, checks, monitoring, report
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -240,3 +240,39 @@ def window_recipient_section(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_industry_section(spark: SparkSession, folder: str) -> DataFrame:
     return report.window_industry_section(_cube(spark, folder))
+
+
+# ---------------------------------------------------------------- monitoring
+
+
+def _enriched(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return enrich.enriched_sends(t.sends, t.leads, t.accounts)
+
+
+def settled_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.settled_metrics(_enriched(spark, folder))
+
+
+def decay_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.decay_alerts(_cube(spark, folder))
+
+
+def sustained_decay(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.sustained_decay(_cube(spark, folder))
+
+
+def sample_size(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.sample_size(_cube(spark, folder))
+
+
+def cohort_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.cohort_gap_trend(_cube(spark, folder))
+
+
+def efficiency_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.efficiency_outliers(_cube(spark, folder))
+
+
+def reply_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.reply_shift(_cube(spark, folder))

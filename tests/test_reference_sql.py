@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import analyses, checks, jobs, report
+from sendlens.plans import analyses, checks, jobs, monitoring, report
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -45,6 +45,13 @@ CASES.update(
         "window_sender_section": (jobs.window_sender_section, report.WINDOW_SENDER_SECTION_SQL),
         "window_recipient_section": (jobs.window_recipient_section, report.WINDOW_RECIPIENT_SECTION_SQL),
         "window_industry_section": (jobs.window_industry_section, report.WINDOW_INDUSTRY_SECTION_SQL),
+        "settled_metrics": (jobs.settled_metrics, monitoring.SETTLED_METRICS_SQL),
+        "decay_alerts": (jobs.decay_alerts, monitoring.DECAY_ALERTS_SQL),
+        "sustained_decay": (jobs.sustained_decay, monitoring.SUSTAINED_DECAY_SQL),
+        "sample_size": (jobs.sample_size, monitoring.SAMPLE_SIZE_SQL),
+        "cohort_gap_trend": (jobs.cohort_gap_trend, monitoring.COHORT_GAP_TREND_SQL),
+        "efficiency_outliers": (jobs.efficiency_outliers, monitoring.EFFICIENCY_OUTLIERS_SQL),
+        "reply_shift": (jobs.reply_shift, monitoring.REPLY_SHIFT_SQL),
     }
 )
 
