@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import cube as cube_ops
 from ..operators import dimensions, enrich, states
 from ..sources.tables import read_source_tables
-from . import analyses, checks, monitoring, report
+from . import analyses, approx, checks, history, monitoring, report, sendgrain
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -276,3 +276,58 @@ def efficiency_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_shift(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.reply_shift(_cube(spark, folder))
+
+
+# ---------------------------------------------------------------- send grain roll-ups
+
+
+def campaign_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return sendgrain.campaign_metrics(_enriched(spark, folder))
+
+
+def sequence_position_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return sendgrain.sequence_position_metrics(_enriched(spark, folder))
+
+
+def lead_engagement(spark: SparkSession, folder: str) -> DataFrame:
+    return sendgrain.lead_engagement(_enriched(spark, folder))
+
+
+def sender_account_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return sendgrain.sender_account_weekly(_enriched(spark, folder))
+
+
+def reply_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sendgrain.reply_latency_profile(_tables(spark, folder).sends)
+
+
+def approx_leads_reached(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_leads_reached(_enriched(spark, folder))
+
+
+def approx_cell_hrr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cell_hrr_quantiles(_cube(spark, folder))
+
+
+# ---------------------------------------------------------------- history
+
+
+def send_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.send_state_history(_tables(spark, folder).sends)
+
+
+def cube_as_of_sync(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.cube_as_of_sync(t.sends, t.leads, t.accounts)
+
+
+def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    then = history.cube_as_of_sync(t.sends, t.leads, t.accounts)
+    now = cube_ops.build_cube(t.sends, t.leads, t.accounts)
+    return history.late_data_restatement(then, now)
+
+
+def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.alert_backtest(t.sends, t.leads, t.accounts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import analyses, checks, jobs, monitoring, report
+from sendlens.plans import analyses, checks, history, jobs, monitoring, report, sendgrain
 
 from .conftest import assert_same_rows, tables_dir
 
@@ -52,6 +52,14 @@ CASES.update(
         "cohort_gap_trend": (jobs.cohort_gap_trend, monitoring.COHORT_GAP_TREND_SQL),
         "efficiency_outliers": (jobs.efficiency_outliers, monitoring.EFFICIENCY_OUTLIERS_SQL),
         "reply_shift": (jobs.reply_shift, monitoring.REPLY_SHIFT_SQL),
+        "campaign_metrics": (jobs.campaign_metrics, sendgrain.CAMPAIGN_METRICS_SQL),
+        "sequence_position_metrics": (jobs.sequence_position_metrics, sendgrain.SEQUENCE_POSITION_METRICS_SQL),
+        "lead_engagement": (jobs.lead_engagement, sendgrain.LEAD_ENGAGEMENT_SQL),
+        "sender_account_weekly": (jobs.sender_account_weekly, sendgrain.SENDER_ACCOUNT_WEEKLY_SQL),
+        "reply_latency_profile": (jobs.reply_latency_profile, sendgrain.REPLY_LATENCY_PROFILE_SQL),
+        "send_state_history": (jobs.send_state_history, history.SEND_STATE_HISTORY_SQL),
+        "cube_as_of_sync": (jobs.cube_as_of_sync, history.CUBE_AS_OF_SYNC_SQL),
+        "late_data_restatement": (jobs.late_data_restatement, history.LATE_DATA_RESTATEMENT_SQL),
     }
 )
 
