@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cube as cube_ops
 from ..operators import dimensions, enrich, states
-from ..sources.tables import read_source_tables
-from . import analyses, approx, checks, history, monitoring, report, sendgrain
+from ..session import run_folder
+from ..sources import sinks
+from ..sources.tables import SEND_LOG_TABLE, read_source_tables
+from ..streaming import streams
+from . import adhoc, analyses, approx, checks, history, monitoring, report, sendgrain
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -331,3 +334,75 @@ def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
 def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return history.alert_backtest(t.sends, t.leads, t.accounts)
+
+
+# ---------------------------------------------------------------- outputs
+
+
+def export_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Export the cube, one folder per week, under ``target`` (default: a fresh run folder)."""
+    return sinks.export_cube(_cube(spark, folder), target or run_folder(spark, "export_cube"))
+
+
+def ad_hoc_cube_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """An analyst query over the published cube with bound parameters."""
+    return adhoc.weekly_platform_hrr(spark, _cube(spark, folder))
+
+
+def weekly_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the gated report for the standard window; returns the manifest of sections.
+
+    When the gate fails nothing is written and the manifest lists every section as blocked
+    by the failing check.
+    """
+    t = _tables(spark, folder)
+    path = output or run_folder(spark, "weekly_report")
+    try:
+        return report.weekly_report(
+            t.sends, t.leads, t.accounts, report.DEFAULTS.window_start, report.DEFAULTS.window_end, path
+        )
+    except report.ReconciliationError as err:
+        blocked = [(name, None, None, f"blocked: {err}") for name in report.REPORT_SECTIONS]
+        return spark.createDataFrame(blocked, report.MANIFEST_SCHEMA)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _log_stream(spark: SparkSession, folder: str):
+    return streams.read_log_stream(spark, folder, f"{SEND_LOG_TABLE}.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_current_sends(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the log as a stream and upsert it into a current send table; returns the table."""
+    layout = streams.StreamLayout(run_folder(spark, "stream_current_sends"))
+    _run(streams.current_sends_stream(_log_stream(spark, folder), layout))
+    return streams.read_current(spark, layout)
+
+
+def stream_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the cube current from the log stream; returns the stored cube."""
+    t = _tables(spark, folder)
+    layout = streams.StreamLayout(run_folder(spark, "stream_cube"))
+    _run(streams.cube_stream(_log_stream(spark, folder), t.leads, t.accounts, layout))
+    return streams.read_cube(spark, layout)
+
+
+def stream_daily_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible sends per day from the log stream; returns the stored counts."""
+    layout = streams.StreamLayout(run_folder(spark, "stream_daily_volume"))
+    _run(streams.daily_volume_stream(_log_stream(spark, folder), layout))
+    return streams.read_daily_volume(spark, layout)
+
+
+def stream_reply_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """First-reply alerts from the log stream; returns the alert table."""
+    layout = streams.StreamLayout(run_folder(spark, "stream_reply_alerts"))
+    _run(streams.reply_alert_stream(_log_stream(spark, folder), layout))
+    return streams.read_alerts(spark, layout)
