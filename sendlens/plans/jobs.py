@@ -16,7 +16,7 @@ from ..session import run_folder
 from ..sources import sinks
 from ..sources.tables import SEND_LOG_TABLE, read_source_tables
 from ..streaming import streams
-from . import adhoc, analyses, approx, checks, history, monitoring, report, sendgrain
+from . import adhoc, analyses, approx, checks, history, model, monitoring, report, sendgrain
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -406,3 +406,11 @@ def stream_reply_alerts(spark: SparkSession, folder: str) -> DataFrame:
     layout = streams.StreamLayout(run_folder(spark, "stream_reply_alerts"))
     _run(streams.reply_alert_stream(_log_stream(spark, folder), layout))
     return streams.read_alerts(spark, layout)
+
+
+# ---------------------------------------------------------------- model
+
+
+def reply_propensity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every eligible send scored with its modelled chance of a human reply."""
+    return model.reply_propensity(_enriched(spark, folder))
