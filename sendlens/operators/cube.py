@@ -63,8 +63,12 @@ def build_cube(
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
     sync_time: dt.datetime | None = None,
     active_only: bool = False,
+    current: bool = False,
 ) -> DataFrame:
-    """The cube over each send's current state (or its state at ``sync_time``)."""
+    """The cube over each send's current state (or its state at ``sync_time``).
+
+    ``current=True`` declares ``sends`` to be a current send table (one row per send).
+    """
     enriched = enriched_sends(
         sends,
         leads,
@@ -73,6 +77,7 @@ def build_cube(
         sync_time=sync_time,
         active_only=active_only,
         carry_campaign=False,
+        current=current,
     )
     return aggregate_cube(enriched)
 

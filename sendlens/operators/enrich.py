@@ -60,8 +60,13 @@ def eligible_states(
     carry: tuple[str, ...] = ("campaign_id",),
     sync_time: dt.datetime | None = None,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
+    current: bool = False,
 ) -> DataFrame:
-    """Latest eligible state of each send, reduced to what enrichment needs."""
+    """Latest eligible state of each send, reduced to what enrichment needs.
+
+    With ``current=True`` the input is already one row per send (a stored current send
+    table) and the latest-state aggregation is skipped.
+    """
     columns = [
         "lead_id",
         *carry,
@@ -71,7 +76,11 @@ def eligible_states(
         *OUTCOME_FLAGS,
         classify.is_eligible().alias("_eligible"),
     ]
-    return latest_state(log, columns, sync_time).where(F.col("_eligible")).drop("_eligible")
+    if current:
+        states = log.select("send_id", *columns)
+    else:
+        states = latest_state(log, columns, sync_time)
+    return states.where(F.col("_eligible")).drop("_eligible")
 
 
 def sender_dimension(accounts: DataFrame, active_only: bool = False) -> DataFrame:
@@ -90,6 +99,7 @@ def enriched_sends(
     sync_time: dt.datetime | None = None,
     active_only: bool = False,
     carry_campaign: bool = True,
+    current: bool = False,
 ) -> DataFrame:
     """Eligible sends at send grain with all six cube dimensions attached.
 
@@ -97,7 +107,7 @@ def enriched_sends(
     nothing; each remaining send appears once.
     """
     carry = ("campaign_id",) if carry_campaign else ()
-    states = eligible_states(sends, carry, sync_time, taxonomy)
+    states = eligible_states(sends, carry, sync_time, taxonomy, current)
     joined = states.join(cube_lead_columns(leads, taxonomy), "lead_id").join(
         bounded_broadcast(sender_dimension(accounts, active_only)), "sender_account_id"
     )

@@ -46,7 +46,7 @@ class CubeStore:
         if not weeks:
             return
         current = self.current.read_weeks(weeks)
-        self.cube.replace_weeks(build_cube(current, leads, accounts, taxonomy=taxonomy), weeks)
+        self.cube.replace_weeks(build_cube(current, leads, accounts, taxonomy=taxonomy, current=True), weeks)
 
     def refresh(self, log: DataFrame, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
         """Bring the stored cube up to date with ``log``; returns the stored cube."""

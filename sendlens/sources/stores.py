@@ -41,7 +41,9 @@ from ..functions.classify import send_week
 from ..operators.states import latest_state
 from .schemas import SEND_LOG_COLUMNS, SEND_LOG_SCHEMA
 
-DEFAULT_BUCKETS = 16
+# Hash buckets of send_id within a week.  Size it so that one (week, bucket) partition holds
+# a few hundred MB: a merge rewrites whole partitions.
+DEFAULT_BUCKETS = 8
 
 
 def _with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
@@ -85,7 +87,7 @@ class WeekTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*cols)
 
     def write_all(self, df: DataFrame) -> None:
-        df.write.mode("overwrite").partitionBy("send_week").parquet(self.path)
+        df.repartition("send_week").write.mode("overwrite").partitionBy("send_week").parquet(self.path)
 
     def replace_weeks(self, df: DataFrame, weeks: Iterable) -> None:
         """Make the table's rows for ``weeks`` equal ``df`` (rows of other weeks are ignored)."""
@@ -98,7 +100,8 @@ class WeekTable:
         rows = df.where(F.col("send_week").isin(weeks))
         present = {r.send_week for r in rows.select("send_week").distinct().collect()}
         (
-            rows.write.mode("overwrite")
+            rows.repartition("send_week")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("send_week")
             .parquet(self.path)
@@ -215,8 +218,10 @@ class CurrentSendStore:
         merged.write.parquet(staging)
         result = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
         present = {(r.send_week, r.bucket) for r in result.select("send_week", "bucket").distinct().collect()}
+        # One task per (week, bucket) writes that partition's file: no small-file explosion.
         (
-            result.write.mode("overwrite")
+            result.repartition("send_week", "bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("send_week", "bucket")
             .parquet(self.data)

@@ -99,7 +99,7 @@ def cube_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         weeks = store.merge(batch, batch=f"stream batch {batch_id}")
         if weeks:
-            cube.replace_weeks(build_cube(store.read_weeks(weeks), leads, accounts, taxonomy=taxonomy), weeks)
+            cube.replace_weeks(build_cube(store.read_weeks(weeks), leads, accounts, taxonomy=taxonomy, current=True), weeks)
 
     return _start(stream, handle, layout.checkpoint, available_now)
 
