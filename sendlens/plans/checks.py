@@ -321,11 +321,13 @@ def check_window_total(
     source: DataFrame,
     start: dt.date = DEFAULTS.window_start,
     end: dt.date = DEFAULTS.window_end,
+    literal: bool = False,
 ) -> DataFrame:
     """Cube sends in the report window against eligible source sends dated in it.
 
     Weeks are compared with dates as written, so a window not aligned to whole weeks can
-    differ; align it first with ``report.full_weeks``.
+    differ; align it first with ``report.full_weeks``.  With ``literal=True`` a window with
+    no cube rows sums to NULL and passes, as a plain SUM comparison would.
     """
     totals = _side_by_side(
         _in_window(cube, "send_week", start, end),
@@ -333,6 +335,8 @@ def check_window_total(
         _in_window(source, "send_date", start, end),
         {"source_sends": "eligible_sends"},
     )
+    if literal:
+        totals = totals.withColumn("cube_sends", F.when(F.col("_cube_rows") > 0, F.col("cube_sends")))
     return totals.where(F.col("cube_sends") != F.col("source_sends")).select(
         "cube_sends", "source_sends"
     )

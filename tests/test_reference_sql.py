@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import analyses, checks, history, jobs, monitoring, report, sendgrain
+from sendlens.plans import adhoc, analyses, checks, history, jobs, monitoring, report, sendgrain
 from sendlens.streaming import streams
 
 from .conftest import assert_same_rows, tables_dir
@@ -62,6 +62,7 @@ CASES.update(
         "cube_as_of_sync": (jobs.cube_as_of_sync, history.CUBE_AS_OF_SYNC_SQL),
         "late_data_restatement": (jobs.late_data_restatement, history.LATE_DATA_RESTATEMENT_SQL),
         "export_cube": (jobs.export_cube, cube.CUBE_SQL),
+        "ad_hoc_cube_sql": (jobs.ad_hoc_cube_sql, adhoc.WEEKLY_PLATFORM_HRR_REFERENCE_SQL),
         "stream_current_sends": (jobs.stream_current_sends, states.CURRENT_SENDS_SQL),
         "stream_cube": (jobs.stream_cube, cube.CUBE_SQL),
         "stream_daily_volume": (jobs.stream_daily_volume, streams.DAILY_VOLUME_SQL),
