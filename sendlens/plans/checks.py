@@ -27,6 +27,7 @@ from ..functions.sqltext import (
     with_cube,
 )
 from ..functions.rates import pct
+from ..operators.joins import bounded_broadcast
 from ..operators.states import latest_state
 
 # ---------------------------------------------------------------- source totals
@@ -42,10 +43,12 @@ SOURCE_MEASURES = (
 )
 
 
-def source_daily_totals(log: DataFrame) -> DataFrame:
+def source_daily_totals(log: DataFrame, inactive_accounts: DataFrame | None = None) -> DataFrame:
     """Counts over each send's current state, per send_date, with no joins.
 
     One shuffle on send_id (with partial aggregation) and one tiny aggregate by date.
+    ``inactive_accounts`` (sender_account_id) removes sends of those accounts, to reconcile
+    a cube built with ``active_only``; sends of unknown accounts stay, so orphans still show.
     """
     eligible = classify.is_eligible()
     sent = classify.is_true(F.col("send_status") == F.lit("sent"))
@@ -53,6 +56,7 @@ def source_daily_totals(log: DataFrame) -> DataFrame:
         log,
         [
             "send_date",
+            "sender_account_id",
             eligible.alias("_eligible"),
             sent.alias("_sent"),
             classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
@@ -62,6 +66,8 @@ def source_daily_totals(log: DataFrame) -> DataFrame:
             classify.is_true("is_bounced").alias("_bounce"),
         ],
     )
+    if inactive_accounts is not None:
+        state = state.join(bounded_broadcast(inactive_accounts.select("sender_account_id")), "sender_account_id", "left_anti")
     e = F.col("_eligible")
     return state.groupBy("send_date").agg(
         F.count_if(e).alias("eligible_sends"),
@@ -593,13 +599,23 @@ def summarize_checks(results: dict) -> DataFrame:
     return union.withColumn("passed", F.col("violations") == F.lit(0))
 
 
-def reconciliation_suite(sends: DataFrame, leads: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Run all 13 checks over one shared cube and one shared table of source totals."""
+def inactive_accounts(accounts: DataFrame) -> DataFrame:
+    """Accounts not marked active (false or NULL)."""
+    return accounts.where(~F.coalesce(F.col("is_active"), F.lit(False))).select("sender_account_id")
+
+
+def reconciliation_suite(
+    sends: DataFrame, leads: DataFrame, accounts: DataFrame, active_only: bool = False
+) -> DataFrame:
+    """Run all 13 checks over one shared cube and one shared table of source totals.
+
+    With ``active_only`` both the cube and the source side leave out inactive accounts.
+    """
     from ..operators.cube import build_cube
     from ..session import materialize
 
-    cube = materialize(build_cube(sends, leads, accounts))
-    source = materialize(source_daily_totals(sends))
+    cube = materialize(build_cube(sends, leads, accounts, active_only=active_only))
+    source = materialize(source_daily_totals(sends, inactive_accounts(accounts) if active_only else None))
     return summarize_checks(all_checks(cube, source, sends, leads))
 
 

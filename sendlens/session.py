@@ -20,10 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
+    # Adaptive execution: shuffle partitions are coalesced to the advisory size at run
+    # time, skewed join partitions are split, and joins whose real input turns out small
+    # become broadcast joins.  Set spark.sql.shuffle.partitions high enough for the largest
+    # shuffle (the send_id deduplication); AQE merges what is not needed.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Dates and sync times are zone-less; pin the clock so nothing shifts with the host.
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints of shared intermediate tables are removed once no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -144,3 +144,15 @@ def test_passing_gate_writes_every_section(spark, scratch):
     rows = {r.section: r for r in manifest.collect()}
     assert set(rows) == set(report.REPORT_SECTIONS)
     assert spark.read.parquet(rows["snapshot"].path).count() == 3
+
+
+def test_active_only_suite_reconciles_like_with_like(spark):
+    rows = clean_rows() + [send("x1", sender_account_id="acct-2", send_date=WEEK)]
+    log = sends_df(spark, rows)
+    both = checks.reconciliation_suite(log, leads_df(spark), accounts_df(spark), active_only=True)
+    failed = {r.check_name for r in both.where(~F.col("passed")).collect()}
+    assert "check_total_sends" not in failed and "check_outcome_totals" not in failed
+    mixed = checks.check_total_sends(
+        build_cube(log, leads_df(spark), accounts_df(spark), active_only=True), checks.source_daily_totals(log)
+    )
+    assert mixed.count() == 1
