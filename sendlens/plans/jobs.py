@@ -261,6 +261,10 @@ def decay_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.decay_alerts(_cube(spark, folder))
 
 
+def mailbox_bounce_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.mailbox_bounce_alerts(_enriched(spark, folder))
+
+
 def sustained_decay(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.sustained_decay(_cube(spark, folder))
 

@@ -493,3 +493,83 @@ SELECT cohort_type, send_week, CAST(h AS DOUBLE) / 10000.0 AS hrr_pct, CAST(a AS
 FROM j
 """)
 
+
+
+# ---------------------------------------------------------------- mailbox bounce alerts
+
+
+def mailbox_bounce_alerts(
+    enriched: DataFrame,
+    weeks: int = 4,
+    min_sends: int = 100,
+    factor: int = 2,
+    min_bounces: int = 5,
+) -> DataFrame:
+    """Flag mailbox-weeks whose bounce rate jumped against the mailbox's own recent weeks.
+
+    Baseline: the same mailbox's sends and bounces pooled over the ``weeks`` calendar weeks
+    before (a range window on the week index, over the mailbox-week table, never over
+    sends).  status: 'grace' while the mailbox-week or its baseline has fewer than
+    ``min_sends`` sends; 'spike' when the week's rate is at least ``factor`` times the
+    baseline rate and it has at least ``min_bounces`` bounces (compared exactly, by
+    cross-multiplying counts); else 'normal'.  A pool mailbox sending a large share of all
+    mail is one row per week here, so skew cannot reach the window.
+    """
+    weekly = enriched.groupBy("sender_account_id", "sender_esp", "send_week").agg(
+        F.count(F.lit(1)).alias("sends"),
+        F.count_if(classify.is_true("is_bounced")).alias("bounces"),
+    ).withColumn("_wk", week_index())
+    base = Window.partitionBy("sender_account_id").orderBy("_wk").rangeBetween(-weeks, -1)
+    with_base = weekly.select(
+        "*",
+        F.coalesce(F.sum("sends").over(base), F.lit(0)).cast("bigint").alias("baseline_sends"),
+        F.coalesce(F.sum("bounces").over(base), F.lit(0)).cast("bigint").alias("baseline_bounces"),
+    )
+    jumped = (F.col("bounces") * F.col("baseline_sends")) >= (
+        F.lit(factor) * F.col("baseline_bounces") * F.col("sends")
+    )
+    status = (
+        F.when((F.col("sends") < min_sends) | (F.col("baseline_sends") < min_sends), F.lit("grace"))
+        .when(jumped & (F.col("bounces") >= min_bounces), F.lit("spike"))
+        .otherwise(F.lit("normal"))
+    )
+    return with_base.select(
+        "sender_account_id",
+        "send_week",
+        "sender_esp",
+        "sends",
+        "bounces",
+        pct("bounces", "sends", 4).alias("bounce_rate_pct"),
+        "baseline_sends",
+        "baseline_bounces",
+        pct("baseline_bounces", "baseline_sends", 4).alias("baseline_bounce_rate_pct"),
+        status.alias("status"),
+    )
+
+
+def mailbox_bounce_alerts_sql(min_sends: int = 100) -> str:
+    return with_enriched(f"""
+, w AS (SELECT sender_account_id, sender_esp, send_week, count(*) AS sends,
+               count(*) FILTER (WHERE is_bounced = true) AS bounces
+        FROM enriched GROUP BY sender_account_id, sender_esp, send_week),
+b AS (SELECT w.*,
+        coalesce((SELECT sum(p.sends) FROM w p WHERE p.sender_account_id = w.sender_account_id
+                   AND p.send_week BETWEEN w.send_week - INTERVAL 28 DAY AND w.send_week - INTERVAL 7 DAY), 0)
+          AS baseline_sends,
+        coalesce((SELECT sum(p.bounces) FROM w p WHERE p.sender_account_id = w.sender_account_id
+                   AND p.send_week BETWEEN w.send_week - INTERVAL 28 DAY AND w.send_week - INTERVAL 7 DAY), 0)
+          AS baseline_bounces
+      FROM w)
+SELECT sender_account_id, send_week, sender_esp, sends, bounces,
+       {pct_sql('bounces', 'sends', 4)} AS bounce_rate_pct,
+       CAST(baseline_sends AS BIGINT) AS baseline_sends, CAST(baseline_bounces AS BIGINT) AS baseline_bounces,
+       {pct_sql('baseline_bounces', 'baseline_sends', 4)} AS baseline_bounce_rate_pct,
+       CASE WHEN sends < {min_sends} OR baseline_sends < {min_sends} THEN 'grace'
+            WHEN CAST(bounces AS HUGEINT) * baseline_sends >= 2 * CAST(baseline_bounces AS HUGEINT) * sends
+                 AND bounces >= 5 THEN 'spike'
+            ELSE 'normal' END AS status
+FROM b
+""")
+
+
+MAILBOX_BOUNCE_ALERTS_SQL = mailbox_bounce_alerts_sql()

@@ -53,6 +53,7 @@ CASES.update(
         "cohort_gap_trend": (jobs.cohort_gap_trend, monitoring.COHORT_GAP_TREND_SQL),
         "efficiency_outliers": (jobs.efficiency_outliers, monitoring.EFFICIENCY_OUTLIERS_SQL),
         "reply_shift": (jobs.reply_shift, monitoring.REPLY_SHIFT_SQL),
+        "mailbox_bounce_alerts": (jobs.mailbox_bounce_alerts, monitoring.MAILBOX_BOUNCE_ALERTS_SQL),
         "campaign_metrics": (jobs.campaign_metrics, sendgrain.CAMPAIGN_METRICS_SQL),
         "sequence_position_metrics": (jobs.sequence_position_metrics, sendgrain.SEQUENCE_POSITION_METRICS_SQL),
         "lead_engagement": (jobs.lead_engagement, sendgrain.LEAD_ENGAGEMENT_SQL),
