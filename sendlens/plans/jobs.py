@@ -31,9 +31,18 @@ def _cube(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- send grain
 
 
-def current_sends(spark: SparkSession, folder: str) -> DataFrame:
-    """Each send's latest synced state."""
-    return states.current_sends(_tables(spark, folder).sends)
+def current_sends(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Merge the folder's send log into a stored current send table; returns the table.
+
+    The log file is one sync batch; merging is by send_id, later synced_at wins, and the
+    store's ledger lets a rerun skip batches already merged.
+    """
+    from ..sources.stores import CurrentSendStore
+    from ..sources.tables import table_path
+
+    store = CurrentSendStore(spark, store_root or run_folder(spark, "current_sends"))
+    store.merge_locations([table_path(folder, SEND_LOG_TABLE)])
+    return store.read()
 
 
 def eligible_sends(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,9 +56,10 @@ def enriched_sends(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.enriched_sends(t.sends, t.leads, t.accounts)
 
 
-def lead_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Leads with derived cohort and industry."""
-    return dimensions.lead_dimension(_tables(spark, folder).leads)
+def lead_dimension(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the lead dimension (leads with derived cohort and industry); returns the table."""
+    table = dimensions.lead_dimension(_tables(spark, folder).leads)
+    return sinks.store_table(table, target or run_folder(spark, "lead_dimension"))
 
 
 def recipient_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +75,9 @@ def send_weeks(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cube
 
 
-def build_cube(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly six-dimension cube."""
-    return _cube(spark, folder)
+def build_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the weekly cube, store it partitioned by week and publish it for SQL."""
+    return sinks.store_cube(_cube(spark, folder), target or run_folder(spark, "build_cube"))
 
 
 def cube_rollups(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,8 +329,13 @@ def approx_cell_hrr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def send_state_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.send_state_history(_tables(spark, folder).sends)
+def send_state_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the validity-interval history of every send's states; returns the table.
+
+    Later sync batches are added with ``history.append_history``.
+    """
+    table = history.send_state_history(_tables(spark, folder).sends)
+    return sinks.store_table(table, target or run_folder(spark, "send_state_history"))
 
 
 def cube_as_of_sync(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,25 @@ def publish_cube(cube: DataFrame, name: str = CUBE_VIEW) -> str:
     return name
 
 
+def store_cube(cube: DataFrame, path: str, name: str = CUBE_VIEW) -> DataFrame:
+    """Write the cube as a table partitioned by send_week and publish it under ``name``.
+
+    Returns the stored table, which is what the published name then reads: every ad-hoc
+    query sees the same numbers as the run that wrote them.
+    """
+    table = WeekTable(cube.sparkSession, path, CUBE_SCHEMA)
+    table.write_all(cube)
+    stored = table.read()
+    publish_cube(stored, name)
+    return stored
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table and return it read back with the same schema."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def export_cube(cube: DataFrame, target: str) -> DataFrame:
     """Write the cube as Parquet under ``target``, one folder per send_week; returns it read back."""
     table = WeekTable(cube.sparkSession, target, CUBE_SCHEMA)
