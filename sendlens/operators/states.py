@@ -50,11 +50,15 @@ def latest_state(
     does not matter.
     """
     specs = list(columns) if columns is not None else [*SEND_STATE_COLUMNS, "synced_at"]
-    state = F.struct(*[_named(c) for c in specs])
+    # Derived columns are evaluated in a projection below the aggregate, inside the scan's
+    # generated code, so the aggregate itself only packs column references.
+    projected = as_of_sync(log, sync_time).select(
+        "send_id", *[_named(c) for c in specs], F.col("synced_at").alias("_sync_order")
+    )
+    carried = projected.columns[1:-1]
     return (
-        as_of_sync(log, sync_time)
-        .groupBy("send_id")
-        .agg(F.max_by(state, F.col("synced_at")).alias("_state"))
+        projected.groupBy("send_id")
+        .agg(F.max_by(F.struct(*carried), F.col("_sync_order")).alias("_state"))
         .select("send_id", "_state.*")
     )
 

@@ -51,8 +51,8 @@ def test_source_totals_scan_the_log_once_for_all_checks(spark):
     )
     plan = plan_text(combined)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    log_scan = re.search(r"ReadSchema: (struct<send_id:string,send_date.*)", plan)
-    assert log_scan is not None and "recipient_email" not in log_scan.group(1)
+    log_schemas = [m for m in re.findall(r"ReadSchema: (struct<.*)", plan) if "synced_at" in m]
+    assert log_schemas and all("recipient_email" not in m for m in log_schemas)
 
 
 def test_recent_lead_filter_reaches_the_scan(spark):
