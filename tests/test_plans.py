@@ -51,8 +51,10 @@ def test_source_totals_scan_the_log_once_for_all_checks(spark):
     )
     plan = plan_text(combined)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    log_schemas = [m for m in re.findall(r"ReadSchema: (struct<.*)", plan) if "synced_at" in m]
-    assert log_schemas and all("recipient_email" not in m for m in log_schemas)
+    source_plan = plan_text(source)
+    assert scans_of(source_plan, "email_send_events") == 1
+    schema = re.search(r"ReadSchema: (struct<.*)", source_plan).group(1)
+    assert "recipient_email" not in schema and "campaign_id" not in schema
 
 
 def test_recent_lead_filter_reaches_the_scan(spark):
