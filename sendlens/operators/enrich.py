@@ -55,17 +55,16 @@ def _all_but_key(log: DataFrame) -> list[str]:
     return [c for c in log.columns if c != "send_id"]
 
 
-def eligible_states(
+def send_states(
     log: DataFrame,
-    carry: tuple[str, ...] = ("campaign_id",),
+    carry: tuple[str, ...] = (),
     sync_time: dt.datetime | None = None,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
-    current: bool = False,
 ) -> DataFrame:
-    """Latest eligible state of each send, reduced to what enrichment needs.
+    """Each send's latest state, reduced to what the cube and the reconciliation need.
 
-    With ``current=True`` the input is already one row per send (a stored current send
-    table) and the latest-state aggregation is skipped.
+    The cube and the source-side check totals both start from this one relation, so in a
+    query that needs both, Spark shuffles the log once and reuses the exchange.
     """
     columns = [
         "lead_id",
@@ -74,13 +73,33 @@ def eligible_states(
         "send_date",
         classify.recipient_class(taxonomy=taxonomy).alias("recipient_class"),
         *OUTCOME_FLAGS,
-        classify.is_eligible().alias("_eligible"),
+        "send_status",
+        "is_warmup",
+        "is_internal_test",
     ]
+    return latest_state(log, columns, sync_time)
+
+
+def eligible_states(
+    log: DataFrame,
+    carry: tuple[str, ...] = ("campaign_id",),
+    sync_time: dt.datetime | None = None,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
+    current: bool = False,
+) -> DataFrame:
+    """Latest eligible state of each send, reduced to what enrichment needs.
+
+    With ``current=True`` the input is already one row per send (a stored current send
+    table, or ``send_states`` output) and the latest-state aggregation is skipped.
+    """
     if current:
-        states = log.select("send_id", *columns)
+        states = log
     else:
-        states = latest_state(log, columns, sync_time)
-    return states.where(F.col("_eligible")).drop("_eligible")
+        states = send_states(log, carry, sync_time, taxonomy)
+    if "recipient_class" not in states.columns:
+        states = states.withColumn("recipient_class", classify.recipient_class(taxonomy=taxonomy))
+    keep = ["send_id", "lead_id", *carry, "sender_account_id", "send_date", "recipient_class", *OUTCOME_FLAGS]
+    return states.where(classify.is_eligible()).select(*keep)
 
 
 def sender_dimension(accounts: DataFrame, active_only: bool = False) -> DataFrame:

@@ -28,7 +28,7 @@ from ..functions.sqltext import (
 )
 from ..functions.rates import pct
 from ..operators.joins import bounded_broadcast
-from ..operators.states import latest_state
+from ..operators.enrich import send_states
 
 # ---------------------------------------------------------------- source totals
 
@@ -50,21 +50,21 @@ def source_daily_totals(log: DataFrame, inactive_accounts: DataFrame | None = No
     ``inactive_accounts`` (sender_account_id) removes sends of those accounts, to reconcile
     a cube built with ``active_only``; sends of unknown accounts stay, so orphans still show.
     """
-    eligible = classify.is_eligible()
-    sent = classify.is_true(F.col("send_status") == F.lit("sent"))
-    state = latest_state(
-        log,
-        [
-            "send_date",
-            "sender_account_id",
-            eligible.alias("_eligible"),
-            sent.alias("_sent"),
-            classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
-            classify.is_human_reply().alias("_human"),
-            classify.is_true("has_auto_reply").alias("_auto"),
-            classify.is_true("has_opportunity").alias("_opp"),
-            classify.is_true("is_bounced").alias("_bounce"),
-        ],
+    return totals_from_states(send_states(log), inactive_accounts)
+
+
+def totals_from_states(states: DataFrame, inactive_accounts: DataFrame | None = None) -> DataFrame:
+    """``source_daily_totals`` from one-row-per-send states (``send_states`` output)."""
+    state = states.select(
+        "send_date",
+        "sender_account_id",
+        classify.is_eligible().alias("_eligible"),
+        classify.is_true(F.col("send_status") == F.lit("sent")).alias("_sent"),
+        classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
+        classify.is_human_reply().alias("_human"),
+        classify.is_true("has_auto_reply").alias("_auto"),
+        classify.is_true("has_opportunity").alias("_opp"),
+        classify.is_true("is_bounced").alias("_bounce"),
     )
     if inactive_accounts is not None:
         state = state.join(bounded_broadcast(inactive_accounts.select("sender_account_id")), "sender_account_id", "left_anti")
@@ -614,8 +614,9 @@ def reconciliation_suite(
     from ..operators.cube import build_cube
     from ..session import materialize
 
-    cube = materialize(build_cube(sends, leads, accounts, active_only=active_only))
-    source = materialize(source_daily_totals(sends, inactive_accounts(accounts) if active_only else None))
+    states = materialize(send_states(sends))
+    cube = materialize(build_cube(states, leads, accounts, active_only=active_only, current=True))
+    source = materialize(totals_from_states(states, inactive_accounts(accounts) if active_only else None))
     return summarize_checks(all_checks(cube, source, sends, leads))
 
 

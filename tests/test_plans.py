@@ -42,19 +42,17 @@ def test_sync_cut_reaches_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*LessThanOrEqual\(synced_at", plan)
 
 
-def test_source_totals_scan_the_log_once_for_all_checks(spark):
+def test_cube_and_source_totals_share_one_log_shuffle(spark):
     t = read_source_tables(spark, tables_dir("sf0.01"))
     cube = build_cube(t.sends, t.leads, t.accounts)
     source = checks.source_daily_totals(t.sends)
-    combined = checks.check_total_sends(cube, source).unionByName(
-        checks.check_window_total(cube, source).selectExpr("'w' AS check_name", "cube_sends", "source_sends", "0L AS difference")
-    )
-    plan = plan_text(combined)
+    check = checks.check_total_sends(cube, source)
+    check.collect()
+    plan = plan_text(check)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    source_plan = plan_text(source)
-    assert scans_of(source_plan, "email_send_events") == 1
-    schema = re.search(r"ReadSchema: (struct<.*)", source_plan).group(1)
-    assert "recipient_email" not in schema and "campaign_id" not in schema
+    assert "ReusedExchange" in plan
+    schema = re.search(r"ReadSchema: (struct<.*synced_at.*)", plan_text(source)).group(1)
+    assert "campaign_id" not in schema
 
 
 def test_recent_lead_filter_reaches_the_scan(spark):
