@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..config import CUBE_COUNTS, CUBE_DIMENSIONS, DEFAULT_TAXONOMY, Taxonomy
 from ..functions import classify
 from ..functions.rates import emails_per_opp, pct
+from ..functions.sqltext import COUNT_NAMES_SQL, DIMS_SQL, cube_sql, per_sql, pct_sql
 from .enrich import enriched_sends
 
 # Rounding of the cube's rates: output column -> (count column, decimal places).
@@ -135,14 +136,6 @@ DEFAULT_SLICE = {"cohort": "intent", "start": dt.date(2025, 12, 22), "end": dt.d
 
 
 def _reference_sql():
-    from ..functions.sqltext import (
-        COUNT_NAMES_SQL,
-        DIMS_SQL,
-        cube_sql,
-        per_sql,
-        pct_sql,
-    )
-
     sums = ", ".join(f"sum({c}) AS {c}" for c in CUBE_COUNTS)
     rollups = f"""
         SELECT CAST(g AS INTEGER) AS grouping_id, {DIMS_SQL}, {COUNT_NAMES_SQL},

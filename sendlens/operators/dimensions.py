@@ -7,6 +7,13 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..functions import classify
+from ..functions.sqltext import (
+    cohort_sql,
+    current_sends_sql,
+    industry_sql,
+    recipient_class_sql,
+    week_sql,
+)
 
 
 def lead_dimension(leads: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
@@ -58,14 +65,6 @@ def send_weeks(current: DataFrame) -> DataFrame:
 
 
 def _reference_sql():
-    from ..functions.sqltext import (
-        cohort_sql,
-        current_sends_sql,
-        industry_sql,
-        recipient_class_sql,
-        week_sql,
-    )
-
     leads = f"""SELECT lead_id, lead_source_raw, {cohort_sql()} AS cohort_type, industry_raw,
         {industry_sql()} AS industry, cohort_flag, created_at FROM leads"""
     classes = f"""SELECT send_id, recipient_email, recipient_mx_provider,

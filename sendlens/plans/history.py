@@ -23,7 +23,9 @@ from ..operators.dimensions import cube_lead_columns
 from ..operators.enrich import OUTCOME_FLAGS, sender_dimension
 from ..operators.joins import bounded_broadcast
 from ..sources.schemas import SEND_STATE_COLUMNS
-from .monitoring import decay_alerts
+from ..functions.sqltext import cube_sql, pct_sql
+from .analyses import _sd_from_sums
+from .monitoring import decay_alerts, decay_alerts_sql, week_index
 
 # ---------------------------------------------------------------- state history
 
@@ -224,9 +226,6 @@ def alert_backtest(
 
 def _alerts_per_cutoff(cubes: DataFrame, weeks, min_sends, min_weeks, sigmas) -> DataFrame:
     """``decay_alerts`` evaluated for every cut-off at once (partitioned by ``as_of``)."""
-    from .analyses import _sd_from_sums
-    from .monitoring import week_index
-
     weekly = sum_counts(cubes, ["as_of", *CELL, "send_week"], ["sends", "human_replies"]).where(
         F.col("sends") >= min_sends
     )
@@ -291,8 +290,6 @@ SEND_STATE_HISTORY_SQL = _history_sql()
 
 
 def _as_of_sql(ts: str = "2025-12-01 00:00:00") -> str:
-    from ..functions.sqltext import cube_sql
-
     return cube_sql(where_sync=f"synced_at <= TIMESTAMP '{ts}'")
 
 
@@ -300,8 +297,6 @@ CUBE_AS_OF_SYNC_SQL = _as_of_sql()
 
 
 def _restatement_sql() -> str:
-    from ..functions.sqltext import cube_sql, pct_sql
-
     return f"""
 WITH t AS (SELECT cohort_type, send_week, sum(sends) AS s, sum(human_replies) AS r
            FROM ({_as_of_sql()}) c GROUP BY cohort_type, send_week),
@@ -321,8 +316,6 @@ LATE_DATA_RESTATEMENT_SQL = _restatement_sql()
 
 
 def alert_backtest_sql(min_sends: int = 5000, first: dt.date = dt.date(2025, 8, 4), last: dt.date = dt.date(2025, 12, 29)) -> str:
-    from .monitoring import decay_alerts_sql
-
     parts = []
     for t in weekly_cutoffs(first, last):
         body = decay_alerts_sql(

@@ -14,7 +14,8 @@ from ..operators import cube as cube_ops
 from ..operators import dimensions, enrich, states
 from ..session import run_folder
 from ..sources import sinks
-from ..sources.tables import SEND_LOG_TABLE, read_source_tables
+from ..sources.stores import CurrentSendStore
+from ..sources.tables import SEND_LOG_TABLE, read_source_tables, table_path
 from ..streaming import streams
 from . import adhoc, analyses, approx, checks, history, model, monitoring, report, sendgrain
 
@@ -37,9 +38,6 @@ def current_sends(spark: SparkSession, folder: str, store_root: str | None = Non
     The log file is one sync batch; merging is by send_id, later synced_at wins, and the
     store's ledger lets a rerun skip batches already merged.
     """
-    from ..sources.stores import CurrentSendStore
-    from ..sources.tables import table_path
-
     store = CurrentSendStore(spark, store_root or run_folder(spark, "current_sends"))
     store.merge_locations([table_path(folder, SEND_LOG_TABLE)])
     return store.read()

@@ -20,6 +20,7 @@ from ..config import CELL, DEFAULTS
 from ..functions.rates import pct, per
 from ..functions.sqltext import (
     HUMAN_REPLY_SQL,
+    cube_sql,
     per_sql,
     pct_sql,
     scaled_pct_sql,
@@ -150,8 +151,6 @@ def decay_alerts(
 
 
 def decay_alerts_sql(as_of: str = "DATE '2025-12-29'", where_sync: str = "", min_sends: int = 5000) -> str:
-    from ..functions.sqltext import cube_sql
-
     return f"""
 WITH cube AS ({cube_sql(where_sync)}),
 weekly AS (
