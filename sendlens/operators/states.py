@@ -75,3 +75,24 @@ def _current_sends_sql() -> str:
 
 # Reference statement: the latest synced row of every send_id.
 CURRENT_SENDS_SQL = _current_sends_sql()
+
+
+def latest_states_at(
+    log: DataFrame,
+    columns: Sequence[ColumnSpec],
+    sync_times: dict[str, dt.datetime | None],
+) -> DataFrame:
+    """Each send's latest state at several sync times, from one shuffle of the log.
+
+    One struct column per name in ``sync_times``: the carried columns of the send's latest
+    row synced at or before that time (None: no limit), NULL when it had no row by then.
+    Rows after a cut get a NULL ordering value, which ``max_by`` skips.
+    """
+    projected = log.select("send_id", *[_named(c) for c in columns], F.col("synced_at").alias("_sync_order"))
+    state = F.struct(*projected.columns[1:-1])
+    order = F.col("_sync_order")
+    aggs = [
+        F.max_by(state, order if t is None else F.when(order <= F.lit(t).cast("timestamp_ntz"), order)).alias(name)
+        for name, t in sync_times.items()
+    ]
+    return projected.groupBy("send_id").agg(*aggs)

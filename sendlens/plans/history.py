@@ -22,6 +22,7 @@ from ..operators.cube import build_cube, sum_counts, with_cube_rates
 from ..operators.dimensions import cube_lead_columns
 from ..operators.enrich import OUTCOME_FLAGS, sender_dimension
 from ..operators.joins import bounded_broadcast
+from ..operators.states import latest_states_at
 from ..sources.schemas import SEND_STATE_COLUMNS
 from ..functions.sqltext import cube_sql, pct_sql
 from .analyses import _sd_from_sums
@@ -121,6 +122,64 @@ def late_data_restatement(then_cube: DataFrame, now_cube: DataFrame) -> DataFram
     )
 
 
+def restatement_from_log(
+    sends: DataFrame,
+    leads: DataFrame,
+    accounts: DataFrame,
+    sync_time: dt.datetime = DEFAULTS.as_of_sync,
+    taxonomy: Taxonomy = DEFAULT_TAXONOMY,
+) -> DataFrame:
+    """``late_data_restatement`` of the cube at ``sync_time`` against now, in one pass.
+
+    Both states of every send come out of a single shuffle of the log (``latest_states_at``);
+    each becomes one tagged row, and the tagged rows are enriched and counted together.
+    """
+    states = latest_states_at(
+        sends,
+        [
+            "lead_id",
+            "sender_account_id",
+            "send_date",
+            "has_human_reply",
+            "has_auto_reply",
+            classify.is_eligible().alias("_eligible"),
+        ],
+        {"then": sync_time, "now": None},
+    )
+    sides = F.explode(
+        F.array(
+            *[
+                F.when(F.col(tag).isNotNull(), F.struct(F.lit(tag).alias("_side"), F.col(tag).alias("_s")))
+                for tag in ("then", "now")
+            ]
+        )
+    ).alias("_r")
+    rows = states.select(sides).where(F.col("_r").isNotNull()).select("_r._side", "_r._s.*")
+    enriched = (
+        rows.where(F.col("_eligible"))
+        .join(cube_lead_columns(leads, taxonomy), "lead_id")
+        .join(bounded_broadcast(sender_dimension(accounts)), "sender_account_id")
+        .withColumn("send_week", classify.send_week())
+    )
+    then, now, reply = F.col("_side") == "then", F.col("_side") == "now", classify.is_human_reply()
+    counts = enriched.groupBy("cohort_type", "send_week").agg(
+        F.count_if(then).alias("sends_then"),
+        F.count_if(now).alias("sends_now"),
+        F.count_if(then & reply).alias("replies_then"),
+        F.count_if(now & reply).alias("replies_now"),
+    )
+    return counts.select(
+        "cohort_type",
+        "send_week",
+        "sends_then",
+        "sends_now",
+        "replies_then",
+        "replies_now",
+        pct("replies_then", "sends_then", 4).alias("hrr_then_pct"),
+        pct("replies_now", "sends_now", 4).alias("hrr_now_pct"),
+    )
+
+
 # ---------------------------------------------------------------- backtest
 
 

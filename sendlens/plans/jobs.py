@@ -343,9 +343,7 @@ def cube_as_of_sync(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    then = history.cube_as_of_sync(t.sends, t.leads, t.accounts)
-    now = cube_ops.build_cube(t.sends, t.leads, t.accounts)
-    return history.late_data_restatement(then, now)
+    return history.restatement_from_log(t.sends, t.leads, t.accounts)
 
 
 def alert_backtest(spark: SparkSession, folder: str) -> DataFrame:

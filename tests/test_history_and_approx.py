@@ -107,3 +107,14 @@ def test_quantiles_within_one_percent_rank(spark):
             lo = values[max(0, int((q - 0.01) * n) - 1)]
             hi = values[min(n - 1, int((q + 0.01) * n) + 1)]
             assert lo <= getattr(got[cohort], col) <= hi
+
+
+def test_one_pass_restatement_equals_two_cubes(spark):
+    for scale in ("odd", "sf0.01"):
+        t = _tables(spark, scale)
+        cut = dt.datetime(2025, 11, 17, 6)
+        two = history.late_data_restatement(
+            history.cube_as_of_sync(t.sends, t.leads, t.accounts, cut), build_cube(t.sends, t.leads, t.accounts)
+        )
+        one = history.restatement_from_log(t.sends, t.leads, t.accounts, cut)
+        assert normalized(map(tuple, one.collect())) == normalized(map(tuple, two.collect()))
