@@ -187,6 +187,31 @@ def publication_checks(
     ]
 
 
+def full_gate_for(log: DataFrame, leads: DataFrame | None = None):
+    """A stricter gate: the cube-against-source checks, domain checks, then the window checks.
+
+    Unlike the default gate it also reconciles replies, opportunities and bounces and
+    catches reused send_ids.  Use as ``weekly_report(..., gate=full_gate_for(log, leads))``.
+    """
+
+    def gate(cube: DataFrame, source: DataFrame, start: dt.date, end: dt.date) -> list[tuple[str, DataFrame]]:
+        found = [
+            ("check_total_sends", checks.check_total_sends(cube, source)),
+            ("check_cohort_split", checks.check_cohort_split(cube)),
+            ("check_cohort_domain", checks.check_cohort_domain(cube)),
+            ("check_recipient_domain", checks.check_recipient_domain(cube)),
+            ("check_duplicate_sends", checks.check_duplicate_sends(log)),
+            ("check_warmup_excluded", checks.check_warmup_excluded(cube, source)),
+            ("check_rate_bounds", checks.check_rate_bounds(cube)),
+            ("check_outcome_totals", checks.check_outcome_totals(cube, source)),
+        ]
+        if leads is not None:
+            found.append(("check_source_mapping", checks.check_source_mapping(leads)))
+        return found + publication_checks(cube, source, start, end)
+
+    return gate
+
+
 def reconciliation_gate(
     cube: DataFrame,
     log: DataFrame,

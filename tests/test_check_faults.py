@@ -156,3 +156,14 @@ def test_active_only_suite_reconciles_like_with_like(spark):
         build_cube(log, leads_df(spark), accounts_df(spark), active_only=True), checks.source_daily_totals(log)
     )
     assert mixed.count() == 1
+
+
+def test_full_gate_stops_at_reused_send_id_before_window_checks(spark, scratch):
+    rows = clean_rows() + [send("i0", lead_id="lead-2", send_date=WEEK - dt.timedelta(days=3), send_status="failed", synced_at=dt.datetime(2025, 12, 20))]
+    log = sends_df(spark, rows)
+    gate = report.full_gate_for(log, leads_df(spark))
+    with pytest.raises(report.ReconciliationError, match="check_"):
+        report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK + dt.timedelta(days=6), f"{scratch}/r", gate=gate)
+    _, _, cube, source = build(spark, clean_rows())
+    clean_gate = report.full_gate_for(sends_df(spark, clean_rows()), leads_df(spark))
+    assert report.run_gate(clean_gate(cube, source, WEEK, WEEK + dt.timedelta(days=6))).passed
