@@ -64,6 +64,9 @@ def send_states(
 ) -> DataFrame:
     """Each send's latest state, reduced to what the cube and the reconciliation need.
 
+    Status and test flags travel as three derived booleans (eligible, sent, warm-up or
+    test) rather than as the raw columns, which keeps the shuffle narrow.
+
     The cube and the source-side check totals both start from this one relation, so in a
     query that needs both, Spark shuffles the log once and reuses the exchange.
     """
@@ -74,9 +77,9 @@ def send_states(
         "send_date",
         classify.recipient_class(taxonomy=taxonomy).alias("recipient_class"),
         *OUTCOME_FLAGS,
-        "send_status",
-        "is_warmup",
-        "is_internal_test",
+        classify.is_eligible().alias("_eligible"),
+        classify.is_true(F.col("send_status") == F.lit("sent")).alias("_sent"),
+        classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
     ]
     return latest_state(log, columns, sync_time)
 
@@ -99,8 +102,9 @@ def eligible_states(
         states = send_states(log, carry, sync_time, taxonomy)
     if "recipient_class" not in states.columns:
         states = states.withColumn("recipient_class", classify.recipient_class(taxonomy=taxonomy))
+    eligible = F.col("_eligible") if "_eligible" in states.columns else classify.is_eligible()
     keep = ["send_id", "lead_id", *carry, "sender_account_id", "send_date", "recipient_class", *OUTCOME_FLAGS]
-    return states.where(classify.is_eligible()).select(*keep)
+    return states.where(eligible).select(*keep)
 
 
 def sender_dimension(accounts: DataFrame, active_only: bool = False) -> DataFrame:

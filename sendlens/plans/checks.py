@@ -60,9 +60,9 @@ def totals_from_states(states: DataFrame, inactive_accounts: DataFrame | None =
     state = states.select(
         "send_date",
         "sender_account_id",
-        classify.is_eligible().alias("_eligible"),
-        classify.is_true(F.col("send_status") == F.lit("sent")).alias("_sent"),
-        classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
+        "_eligible",
+        "_sent",
+        "_warmup_or_test",
         classify.is_human_reply().alias("_human"),
         classify.is_true("has_auto_reply").alias("_auto"),
         classify.is_true("has_opportunity").alias("_opp"),
