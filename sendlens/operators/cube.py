@@ -112,6 +112,17 @@ def cube_rollups(cube: DataFrame) -> DataFrame:
     return with_cube_rates(counts).select("grouping_id", *CUBE_COLUMNS)
 
 
+def min_sample(df: DataFrame, min_sends: int = 0, min_opps: int = 0) -> DataFrame:
+    """Keep aggregated rows with at least ``min_sends`` sends and ``min_opps`` opportunities.
+
+    Applied after aggregation (a HAVING), so the guard judges whole groups.
+    """
+    cond = F.col("sends") >= F.lit(min_sends)
+    if min_opps:
+        cond = cond & (F.col("opportunities") >= F.lit(min_opps))
+    return df.where(cond)
+
+
 def between_weeks(df: DataFrame, start: dt.date | None, end: dt.date | None = None) -> DataFrame:
     """Rows with send_week in [start, end]; either bound may be open (None)."""
     if start is not None:

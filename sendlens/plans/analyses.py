@@ -28,7 +28,7 @@ from ..functions.sqltext import (
     signed_round_sql,
     with_cube,
 )
-from ..operators.cube import between_weeks, sum_counts, trailing_weeks
+from ..operators.cube import between_weeks, min_sample, sum_counts, trailing_weeks
 
 # ---------------------------------------------------------------- cohort efficiency
 
@@ -81,7 +81,7 @@ def top_cells(
     distributed top-k (each partition keeps its k best), never a global sort.
     """
     counts = sum_counts(between_weeks(cube, start, None), list(CELL), ["sends", "opportunities"])
-    kept = counts.where((F.col("sends") >= min_sends) & (F.col("opportunities") >= min_opps))
+    kept = min_sample(counts, min_sends, min_opps)
     return (
         kept.select(
             *CELL,
@@ -137,9 +137,7 @@ def source_decay(
     """
     keys = ["lead_source", "cohort_type", "send_week"]
     counts = sum_counts(trailing_weeks(cube, as_of, weeks), keys, ["sends", "human_replies"])
-    kept = counts.where(F.col("sends") >= min_sends).withColumn(
-        "_hrr", _hrr_decimal("human_replies", "sends", 4)
-    )
+    kept = min_sample(counts, min_sends).withColumn("_hrr", _hrr_decimal("human_replies", "sends", 4))
     w = Window.partitionBy("lead_source", "cohort_type").orderBy("send_week")
     with_prev = kept.withColumn("_prev", F.lag("_hrr").over(w))
     change = F.round(
@@ -267,8 +265,7 @@ RECIPIENT_BEHAVIOR_SQL = _recipient_sql("send_week >= DATE '2025-12-29' - INTERV
 def rank_industry_senders(cube_window: DataFrame, min_sends: int = 5_000) -> DataFrame:
     """Platforms ranked by human reply rate within cohort and industry, after the guard."""
     keys = ["cohort_type", "industry", "sender_esp"]
-    counts = sum_counts(cube_window, keys, ["sends", "human_replies"])
-    kept = counts.where(F.col("sends") >= min_sends)
+    kept = min_sample(sum_counts(cube_window, keys, ["sends", "human_replies"]), min_sends)
     ranked = rank_by_ratio(kept, ["cohort_type", "industry"], "human_replies", "sends", "sender_rank")
     return ranked.select(
         *keys, "sends", pct("human_replies", "sends", 3).alias("hrr_pct"), "sender_rank"
@@ -305,8 +302,7 @@ def weekly_cell_rates(cube_window: DataFrame, min_sends: int) -> DataFrame:
     ``hrr_units`` is the rate to 4 places times 10^4, an integer, so the mean and the
     variance over weeks can be computed exactly with integer sums.
     """
-    counts = sum_counts(cube_window, [*CELL, "send_week"], ["sends", "human_replies"])
-    kept = counts.where(F.col("sends") >= min_sends)
+    kept = min_sample(sum_counts(cube_window, [*CELL, "send_week"], ["sends", "human_replies"]), min_sends)
     units = F.round(
         (F.col("human_replies").cast("bigint") * F.lit(100)).cast("decimal(18,0)")
         / F.col("sends").cast("decimal(18,0)")
@@ -472,8 +468,7 @@ def industry_routing(
     All pairs tied for the best unrounded rate are returned.
     """
     keys = ["cohort_type", "industry", "sender_esp", "recipient_class"]
-    counts = sum_counts(trailing_weeks(cube, as_of, weeks), keys, ["sends", "human_replies"])
-    kept = counts.where(F.col("sends") >= min_sends)
+    kept = min_sample(sum_counts(trailing_weeks(cube, as_of, weeks), keys, ["sends", "human_replies"]), min_sends)
     ranked = rank_by_ratio(kept, ["cohort_type", "industry"], "human_replies", "sends", "_rank")
     return (
         ranked.where(F.col("_rank") == 1)

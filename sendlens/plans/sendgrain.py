@@ -20,6 +20,7 @@ from ..functions.sqltext import (
     week_sql,
     with_enriched,
 )
+from ..operators.cube import outcome_counts
 from ..operators.positions import sequence_positions
 
 
@@ -27,16 +28,18 @@ def _human():
     return classify.is_human_reply()
 
 
+def send_rollup(enriched: DataFrame, by, extra=()) -> DataFrame:
+    """Enriched sends rolled up by any columns (campaign, lead, mailbox, position...).
+
+    The five outcome counts of the cube, plus any ``extra`` aggregate columns; rates are
+    left to the caller, which knows which ones its report shows.
+    """
+    return enriched.groupBy(*by).agg(*outcome_counts(), *extra)
+
+
 def campaign_metrics(enriched: DataFrame) -> DataFrame:
     """Per campaign: volume, outcomes, distinct leads and rates."""
-    counts = enriched.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("sends"),
-        F.count_if(_human()).alias("human_replies"),
-        F.count_if(classify.is_true("has_auto_reply")).alias("auto_replies"),
-        F.count_if(classify.is_true("has_opportunity")).alias("opportunities"),
-        F.count_if(classify.is_true("is_bounced")).alias("bounces"),
-        F.count_distinct("lead_id").alias("leads"),
-    )
+    counts = send_rollup(enriched, ["campaign_id"], [F.count_distinct("lead_id").alias("leads")])
     return counts.select(
         "campaign_id",
         "sends",
