@@ -26,13 +26,7 @@ SESSION_SETTINGS = {
     # shuffle (the send_id deduplication); AQE merges what is not needed.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Where every post-shuffle partition of a join's smaller side is measured below this
-    # size, AQE builds a hash table per partition instead of sorting both sides (the lead
-    # join after the send_id shuffle); bigger partitions keep the sort-merge join.  A hash
-    # join cannot spill, so keep this well below the execution memory of one task.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Dates and sync times are zone-less; pin the clock so nothing shifts with the host.
     "spark.sql.session.timeZone": "UTC",
     # Checkpoints of shared intermediate tables are removed once no longer referenced.
