@@ -45,3 +45,19 @@ def test_current_sends_rerun_skips_the_merged_batch(spark, scratch):
     n = first.count()
     again = jobs.current_sends(spark, tables_dir("sf0.01"), store_root=f"{scratch}/current")
     assert again.count() == n == again.select("send_id").distinct().count()
+
+
+def test_ad_hoc_sql_binds_parameters(spark):
+    from sendlens.plans import adhoc
+
+    t = read_source_tables(spark, tables_dir("sf0.01"))
+    cube = build_cube(t.sends, t.leads, t.accounts)
+    since = dt.date(2025, 12, 1)
+    got = adhoc.run_cube_sql(spark, cube, adhoc.WEEKLY_PLATFORM_HRR_SQL, {"cohort": "prospecting", "since": since})
+    weeks = {r.send_week for r in got.collect()}
+    assert weeks and min(weeks) >= since
+    expected = cube.where((F.col("cohort_type") == "prospecting") & (F.col("send_week") >= F.lit(since)))
+    assert got.agg(F.sum("sends")).first()[0] == expected.agg(F.sum("sends")).first()[0]
+    # A made-up injection attempt: bound as a plain value, it matches no cohort.
+    hostile = adhoc.run_cube_sql(spark, cube, adhoc.WEEKLY_PLATFORM_HRR_SQL, {"cohort": "x' OR '1'='1", "since": since})
+    assert hostile.count() == 0
