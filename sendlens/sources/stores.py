@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from ..functions.classify import send_week
 from ..operators.states import latest_state
+from ..session import materialize
 from .schemas import SEND_LOG_COLUMNS, SEND_LOG_SCHEMA
 
 # Hash buckets of send_id within a week.  Size it so that one (week, bucket) partition holds
@@ -97,7 +98,8 @@ class WeekTable:
         if not self.exists():
             self.write_all(df.where(F.col("send_week").isin(weeks)))
             return
-        rows = df.where(F.col("send_week").isin(weeks))
+        # Computed once: the weeks present and the write below both read this copy.
+        rows = materialize(df.where(F.col("send_week").isin(weeks)))
         present = {r.send_week for r in rows.select("send_week").distinct().collect()}
         (
             rows.repartition("send_week")
