@@ -26,6 +26,15 @@ def _named(spec: ColumnSpec) -> Column:
     return F.col(spec) if isinstance(spec, str) else spec
 
 
+def sync_literal(ts: dt.datetime) -> Column:
+    """A zone-free timestamp literal for comparing with ``synced_at``.
+
+    ``lit(datetime)`` would make a zoned timestamp through the Python process's clock and
+    then shift it by the session time zone; parsing the text keeps the wall time exactly.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_of_sync(log: DataFrame, sync_time: dt.datetime | None) -> DataFrame:
     """The log as it stood at ``sync_time``: rows synced at or before it.
 
@@ -34,7 +43,7 @@ def as_of_sync(log: DataFrame, sync_time: dt.datetime | None) -> DataFrame:
     """
     if sync_time is None:
         return log
-    return log.where(F.col("synced_at") <= F.lit(sync_time).cast("timestamp_ntz"))
+    return log.where(F.col("synced_at") <= sync_literal(sync_time))
 
 
 def latest_state(
@@ -92,7 +101,7 @@ def latest_states_at(
     state = F.struct(*projected.columns[1:-1])
     order = F.col("_sync_order")
     aggs = [
-        F.max_by(state, order if t is None else F.when(order <= F.lit(t).cast("timestamp_ntz"), order)).alias(name)
+        F.max_by(state, order if t is None else F.when(order <= sync_literal(t), order)).alias(name)
         for name, t in sync_times.items()
     ]
     return projected.groupBy("send_id").agg(*aggs)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..operators.cube import build_cube
+from ..operators.states import sync_literal
 from ..sources.schemas import CUBE_SCHEMA
 from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable
 
@@ -51,7 +52,7 @@ class CubeStore:
     def refresh(self, log: DataFrame, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
         """Bring the stored cube up to date with ``log``; returns the stored cube."""
         mark = self.watermark()
-        new = log if mark is None else log.where(F.col("synced_at") > F.lit(mark))
+        new = log if mark is None else log.where(F.col("synced_at") > sync_literal(mark))
         latest = new.agg(F.max("synced_at")).first()[0]
         if latest is None:
             return self.read()

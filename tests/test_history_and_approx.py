@@ -118,3 +118,17 @@ def test_one_pass_restatement_equals_two_cubes(spark):
         )
         one = history.restatement_from_log(t.sends, t.leads, t.accounts, cut)
         assert normalized(map(tuple, one.collect())) == normalized(map(tuple, two.collect()))
+
+
+def test_sync_cut_does_not_depend_on_session_time_zone(spark):
+    t = _tables(spark, "sf0.01")
+    cut = dt.datetime(2025, 11, 3, 6, 30)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(normalized(map(tuple, history.cube_as_of_sync(t.sends, t.leads, t.accounts, cut).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
