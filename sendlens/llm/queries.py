@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, packing, quality_classifier, quality_rules, top_k, url_rules
+from . import byte_bpe, near_duplicates, packing, quality_classifier, quality_rules, top_k, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (label_fold() == 0).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every document, by shingles of two words."""
+    return near_duplicates.find_components(_table(spark, folder, "documents"), shingle_words=2)
