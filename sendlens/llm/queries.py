@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, near_duplicates, packing, quality_classifier, quality_rules, top_k, url_rules
+from . import byte_bpe, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,21 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document, by shingles of two words."""
     return near_duplicates.find_components(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def remove_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 35 words that are found elsewhere too."""
+    return repeated_words.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that are found elsewhere too."""
+    return repeated_bytes.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        (F.size("spans") / 2).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
