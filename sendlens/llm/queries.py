@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
+from . import byte_bpe, near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,3 +101,9 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         (F.size("spans") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = page_text.extract_text(_table(spark, folder, "pages"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
