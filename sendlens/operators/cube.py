@@ -142,6 +142,12 @@ def cube_slice(cube: DataFrame, cohort: str, start: dt.date, end: dt.date) -> Da
     return between_weeks(cube.where(F.col("cohort_type") == F.lit(cohort)), start, end)
 
 
+def stored_slice(store, leads: DataFrame, accounts: DataFrame, cohort: str, start: dt.date, end: dt.date) -> DataFrame:
+    """``cube_slice`` from a stored current send table, reading only the weeks asked for."""
+    weeks = between_weeks(store.read_all(), start, end).drop("send_week", "bucket")
+    return cube_slice(build_cube(weeks, leads, accounts, current=True), cohort, start, end)
+
+
 # The slice analysts run most: one cohort's last full week before the extraction date.
 DEFAULT_SLICE = {"cohort": "intent", "start": dt.date(2025, 12, 22), "end": dt.date(2025, 12, 22)}
 

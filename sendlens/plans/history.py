@@ -54,18 +54,18 @@ def send_state_history(log: DataFrame) -> DataFrame:
     return states.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("send_id").orderBy("valid_from")))
 
 
-def append_history(history: DataFrame, batch: DataFrame) -> DataFrame:
+def append_history(history: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
     """History after a sync batch: new states appended, each send's previous latest closed.
 
-    The result equals ``send_state_history`` over the log plus the batch: only the sends
-    the batch touches are recomputed, from their stored states and the new rows.
+    The result equals ``send_state_history`` over the log plus the batch.  The sends that the
+    batch touches are rebuilt from their rows in ``log``: stored states no longer tell which
+    unchanged rows they stand for, and a late row may fall between two of these.
     """
     touched = batch.select("send_id").distinct()
     kept = history.join(touched, "send_id", "left_anti")
-    old = history.join(touched, "send_id", "left_semi").select(
-        "send_id", *SEND_STATE_COLUMNS, F.col("valid_from").alias("synced_at")
-    )
-    rebuilt = send_state_history(old.unionByName(batch.select("send_id", *SEND_STATE_COLUMNS, "synced_at")))
+    columns = ["send_id", *SEND_STATE_COLUMNS, "synced_at"]
+    old = log.join(touched, "send_id", "left_semi").select(*columns)
+    rebuilt = send_state_history(old.unionByName(batch.select(*columns)))
     return kept.unionByName(rebuilt)
 
 

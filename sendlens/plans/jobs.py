@@ -15,9 +15,10 @@ from ..operators import dimensions, enrich, states
 from ..session import run_folder
 from ..sources import sinks
 from ..sources.stores import CurrentSendStore
-from ..sources.tables import SEND_LOG_TABLE, read_source_tables, table_path
+from ..sources.tables import SEND_LOG_TABLE, read_sends, read_source_tables, table_path
 from ..streaming import streams
-from . import adhoc, analyses, approx, checks, history, model, monitoring, report, sendgrain
+from . import accounting, adhoc, analyses, approx, checks, history, model, monitoring, report, sendgrain
+from .refresh import CubeStore
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -330,12 +331,22 @@ def approx_cell_hrr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def send_state_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the validity-interval history of every send's states; returns the table.
 
-    Later sync batches are added with ``history.append_history``.
+    ``append_send_states`` adds a later sync batch.
     """
     table = history.send_state_history(_tables(spark, folder).sends)
     return sinks.store_table(table, target or run_folder(spark, "send_state_history"))
 
 
+def append_send_states(spark: SparkSession, folder: str, stored: str, batch: str, target: str | None = None) -> DataFrame:
+    """Add the log rows at ``batch`` to the history at ``stored``; writes and returns a new table.
+
+    ``folder`` holds the log that the stored history was built from.
+    """
+    rows = read_sends(spark, batch)
+    table = history.append_history(spark.read.parquet(stored), _tables(spark, folder).sends, rows)
+    return sinks.store_table(table, target or run_folder(spark, "send_state_history"))
+
+
 def cube_as_of_sync(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return history.cube_as_of_sync(t.sends, t.leads, t.accounts)
@@ -365,27 +376,46 @@ def ad_hoc_cube_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the gated report for the standard window; returns the manifest of sections.
+    """Build the gated report for the standard window; returns its table of measures."""
+    t = _tables(spark, folder)
+    d = report.DEFAULTS
+    return report.weekly_report(
+        t.sends, t.leads, t.accounts, d.window_start, d.window_end, output or run_folder(spark, "weekly_report")
+    )
+
+
+def incremental_cube_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Refresh the cube stored under ``root`` with the log's files that it has not read yet."""
+    t = _tables(spark, folder)
+    store = CubeStore(spark, root or run_folder(spark, "incremental_cube_refresh"))
+    return store.refresh_from_files(table_path(folder, SEND_LOG_TABLE), t.leads, t.accounts)
+
 
-    When the gate fails nothing is written and the manifest lists every section as blocked
-    by the failing check.
+def stored_cube_slice(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """The intent cohort's rows for the last full week, from the stored current sends.
+
+    New log files are merged first; the slice then reads only the requested week's partitions.
     """
     t = _tables(spark, folder)
-    path = output or run_folder(spark, "weekly_report")
-    try:
-        return report.weekly_report(
-            t.sends, t.leads, t.accounts, report.DEFAULTS.window_start, report.DEFAULTS.window_end, path
-        )
-    except report.ReconciliationError as err:
-        blocked = [(name, None, None, f"blocked: {err}") for name in report.REPORT_SECTIONS]
-        return spark.createDataFrame(blocked, report.MANIFEST_SCHEMA)
+    store = CurrentSendStore(spark, store_root or run_folder(spark, "stored_cube_slice"))
+    store.merge_locations([table_path(folder, SEND_LOG_TABLE)])
+    d = cube_ops.DEFAULT_SLICE
+    return cube_ops.stored_slice(store, t.leads, t.accounts, d["cohort"], d["start"], d["end"])
+
+
+def send_accounting(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every logged send by week and outcome; unmatched sends are set aside under ``target``."""
+    t = _tables(spark, folder)
+    outcomes = accounting.send_outcomes(t.sends, t.leads, t.accounts)
+    accounting.set_aside(outcomes, target or run_folder(spark, "send_accounting"))
+    return accounting.send_accounting(outcomes)
 
 
 # ---------------------------------------------------------------- streams
 
 
 def _log_stream(spark: SparkSession, folder: str):
-    return streams.read_log_stream(spark, folder, f"{SEND_LOG_TABLE}.parquet")
+    return streams.read_log_stream(spark, table_path(folder, SEND_LOG_TABLE))
 
 
 def _run(query) -> None:

@@ -11,6 +11,7 @@ by 7) so that ``rangeBetween`` counts calendar weeks, not rows: a missing week i
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,18 @@ from .analyses import _sd_from_sums, weekly_cell_rates
 EPOCH_MONDAY = dt.date(1970, 1, 5)
 
 
+def product(a: str, b: str) -> Column:
+    """The exact product of two counts, which may exceed 64 bits."""
+    return F.col(a).cast("decimal(19,0)") * F.col(b).cast("decimal(19,0)")
+
+
+def hundredths(num: Column, den: Column) -> Column:
+    """``num / den`` rounded half up to two places in whole numbers; NULL for a zero ``den``."""
+    den = F.nullif(den.cast("decimal(34,0)"), F.lit(0))
+    doubled = num.cast("decimal(34,0)") * F.lit(200) + den
+    return F.call_function("div", doubled, den * F.lit(2)).cast("double") / F.lit(100.0)
+
+
 def week_index(column: str = "send_week") -> Column:
     """Whole weeks since a fixed Monday; consecutive calendar weeks differ by 1."""
     return F.floor(F.datediff(F.col(column), F.lit(EPOCH_MONDAY)) / F.lit(7)).cast("bigint")
@@ -216,7 +229,7 @@ def sustained_decay(cube: DataFrame, min_sends: int = 5_000) -> DataFrame:
         F.lag("replies_3w").over(order).alias("_pr"),
     )
     adjacent = F.col("_pwk") == F.col("_wk") - F.lit(1)
-    fell = (F.col("replies_3w") * F.col("_ps")) < (F.col("_pr") * F.col("sends_3w"))
+    fell = product("replies_3w", "_ps") < product("_pr", "sends_3w")
     declined = prev.withColumn("declined", F.when(adjacent, fell))
     again = declined.select(
         "*",
@@ -332,14 +345,13 @@ def cohort_gap_trend(cube: DataFrame, start: dt.date | None = None, end: dt.date
         cohort_sum("prospecting", "sends").alias("_ps"),
         cohort_sum("prospecting", "opportunities").alias("_po"),
     )
-    # gap = (ps/po) / (is/io) = ps*io / (po*is), divided exactly in decimal.
-    num = (F.col("_ps") * F.col("_io")).cast("decimal(20,0)")
-    den = F.nullif(F.col("_po") * F.col("_is"), F.lit(0)).cast("decimal(20,0)")
+    # gap = (ps/po) / (is/io) = ps*io / (po*is), divided exactly.
+    num, den = product("_ps", "_io"), product("_po", "_is")
     return weekly.select(
         "send_week",
         per("_is", "_io").alias("intent_emails_per_opp"),
         per("_ps", "_po").alias("prospecting_emails_per_opp"),
-        F.when((F.col("_io") > 0) & (F.col("_po") > 0), F.round(num / den, 2).cast("double")).alias("gap_ratio"),
+        F.when((F.col("_io") > 0) & (F.col("_po") > 0), hundredths(num, den)).alias("gap_ratio"),
         pct("_is", F.col("_is") + F.col("_ps"), 2).alias("intent_share_pct"),
     ).orderBy("send_week")
 
@@ -387,11 +399,10 @@ def efficiency_outliers(
     kept = with_cohort.where(
         (F.col("sends") >= min_sends) & (F.col("opportunities") >= min_opps) & (F.col("_co") > 0)
     )
-    num = F.col("_cs") * F.col("opportunities")
-    den = F.col("_co") * F.col("sends")
+    num, den = product("_cs", "opportunities"), product("_co", "sends")
     ratio_key = num.cast("double") / den.cast("double")
-    limit = F.lit(str(min_ratio)).cast("decimal(20,6)")
-    outliers = kept.where(num.cast("decimal(38,6)") >= den.cast("decimal(38,6)") * limit)
+    share = Fraction(str(min_ratio))
+    outliers = kept.where(num * F.lit(share.denominator) >= den * F.lit(share.numerator))
     ranked = outliers.withColumn(
         "rank_in_cohort", F.rank().over(Window.partitionBy("cohort_type").orderBy(ratio_key.desc()))
     )
@@ -401,7 +412,7 @@ def efficiency_outliers(
         F.col("opportunities").alias("opps"),
         per("sends", "opportunities").alias("emails_per_opp"),
         per("_cs", "_co").alias("cohort_emails_per_opp"),
-        F.round(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), 2).cast("double").alias("efficiency_ratio"),
+        hundredths(num, den).alias("efficiency_ratio"),
         "rank_in_cohort",
     )
 
@@ -524,8 +535,9 @@ def mailbox_bounce_alerts(
         F.coalesce(F.sum("sends").over(base), F.lit(0)).cast("bigint").alias("baseline_sends"),
         F.coalesce(F.sum("bounces").over(base), F.lit(0)).cast("bigint").alias("baseline_bounces"),
     )
-    jumped = (F.col("bounces") * F.col("baseline_sends")) >= (
-        F.lit(factor) * F.col("baseline_bounces") * F.col("sends")
+    share = Fraction(str(factor))
+    jumped = product("bounces", "baseline_sends") * F.lit(share.denominator) >= (
+        product("baseline_bounces", "sends") * F.lit(share.numerator)
     )
     status = (
         F.when((F.col("sends") < min_sends) | (F.col("baseline_sends") < min_sends), F.lit("grace"))

@@ -1,13 +1,12 @@
 """Keep a stored cube current as sync batches arrive.
 
 ``CubeStore`` holds two tables under one root: the current send table (a
-``CurrentSendStore``) and the cube, partitioned by week.  ``refresh`` takes the send log,
-merges only the rows synced after the recorded watermark, and recomputes only the cube
-weeks those rows touch - the weeks of the new rows and the weeks the touched sends were in
-before (late rows, updated outcome flags, sends leaving or entering eligibility, reused
-ids).  Other weeks keep their stored rows.  The watermark (last merged ``synced_at``) is
-written last; a refresh interrupted before it simply merges the same rows again, which
-changes nothing, and recomputes the same weeks.
+``CurrentSendStore``) and the cube, partitioned by week.  ``refresh`` merges newly delivered
+rows, whatever their sync time, and recomputes only the cube weeks those rows touch - the
+weeks of the new rows and the weeks the touched sends were in before (late rows, updated
+outcome flags, sends leaving or entering eligibility, reused ids).  Other weeks keep their
+stored rows.  The greatest merged ``synced_at`` is recorded last; an interrupted refresh is
+taken up by the next one under the same number, so its weeks are recomputed too.
 """
 
 from __future__ import annotations
@@ -19,9 +18,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..operators.cube import build_cube
-from ..operators.states import sync_literal
-from ..sources.schemas import CUBE_SCHEMA
-from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable
+from ..sources.schemas import CUBE_SCHEMA, SEND_LOG_SCHEMA
+from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable, path_exists
 
 
 class CubeStore:
@@ -31,13 +29,13 @@ class CubeStore:
         self.current = CurrentSendStore(spark, f"{self.root}/current", buckets)
         self.cube = WeekTable(spark, f"{self.root}/cube", CUBE_SCHEMA)
         self.watermark_path = f"{self.root}/meta/watermark"
+        self.files_path = f"{self.root}/meta/files"
 
     def watermark(self) -> dt.datetime | None:
-        try:
-            row = self.spark.read.parquet(self.watermark_path).agg(F.max("synced_at")).first()
-        except Exception:
+        """The greatest sync time merged so far; a record for operators, not a filter."""
+        if not path_exists(self.spark, self.watermark_path):
             return None
-        return row[0] if row else None
+        return self.spark.read.parquet(self.watermark_path).agg(F.max("synced_at")).first()[0]
 
     def read(self) -> DataFrame:
         return self.cube.read()
@@ -49,16 +47,32 @@ class CubeStore:
         current = self.current.read_weeks(weeks)
         self.cube.replace_weeks(build_cube(current, leads, accounts, taxonomy=taxonomy, current=True), weeks)
 
-    def refresh(self, log: DataFrame, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
-        """Bring the stored cube up to date with ``log``; returns the stored cube."""
-        mark = self.watermark()
-        new = log if mark is None else log.where(F.col("synced_at") > sync_literal(mark))
-        latest = new.agg(F.max("synced_at")).first()[0]
+    def refresh(self, rows: DataFrame, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+        """Bring the stored cube up to date with newly delivered log rows; returns it.
+
+        The rows may carry any sync time, also earlier than rows merged before.  Delivering
+        rows again changes nothing.  A refresh that was stopped is taken up by the next one,
+        which then recomputes the weeks of both.
+        """
+        latest = rows.agg(F.max("synced_at")).first()[0]
         if latest is None:
             return self.read()
-        weeks = self.current.merge(new, batch=f"through {latest.isoformat()}")
+        before = self.watermark()
+        done = self.spark.read.parquet(self.watermark_path).count() if before else 0
+        weeks = self.current.merge(rows, batch=f"refresh {done}")
         self.apply(weeks, leads, accounts, taxonomy)
-        self.spark.createDataFrame([(latest,)], "synced_at timestamp_ntz").write.mode("overwrite").parquet(
-            self.watermark_path
-        )
+        mark = max(latest, before) if before else latest
+        self.spark.createDataFrame([(mark,)], "synced_at timestamp_ntz").coalesce(1).write.mode("append").parquet(self.watermark_path)
+        return self.read()
+
+    def refresh_from_files(
+        self, location: str, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY
+    ) -> DataFrame:
+        """Refresh with those files of a growing log that no earlier refresh has read."""
+        files = self.spark.read.schema(SEND_LOG_SCHEMA).parquet(location).inputFiles()
+        known = self.spark.read.parquet(self.files_path) if path_exists(self.spark, self.files_path) else None
+        new = sorted(set(files) - ({r.file for r in known.collect()} if known else set()))
+        if new:
+            self.refresh(self.spark.read.schema(SEND_LOG_SCHEMA).parquet(*new), leads, accounts, taxonomy)
+            self.spark.createDataFrame([(f,) for f in new], "file string").coalesce(1).write.mode("append").parquet(self.files_path)
         return self.read()

@@ -2,15 +2,16 @@
 
 The cube is built once, materialized, and every check and section reads that copy, so the
 gate and the published numbers cannot disagree.  A failed gate raises before anything is
-written.  Sections are written as one table per section (Parquet), replacing a previous
-run's output at the same location.
+written.  A report is one table of measures, in a folder of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from ..functions.display import DASH, count_text, labelled, rate_text
 from ..functions.rates import emails_per_opp, pct
 from ..functions.sqltext import per_sql, pct_sql, with_cube
 from ..operators.cube import between_weeks, build_cube, sum_counts
+from ..operators.enrich import eligible_states
+from ..operators.joins import bounded_broadcast
 from ..session import materialize
-from . import analyses, checks
+from . import analyses, checks, monitoring
 
 # ---------------------------------------------------------------- windows
 
@@ -191,7 +194,7 @@ def full_gate_for(log: DataFrame, leads: DataFrame | None = None):
     """A stricter gate: the cube-against-source checks, domain checks, then the window checks.
 
     Unlike the default gate it also reconciles replies, opportunities and bounces and
-    catches reused send_ids.  Use as ``weekly_report(..., gate=full_gate_for(log, leads))``.
+    catches reused send_ids.  Use as ``enforce_gate(full_gate_for(log, leads)(cube, source, start, end))``.
     """
 
     def gate(cube: DataFrame, source: DataFrame, start: dt.date, end: dt.date) -> list[tuple[str, DataFrame]]:
@@ -239,56 +242,80 @@ def enforce_gate(ordered_checks: Sequence[tuple[str, DataFrame]]) -> GateResult:
 SectionBuilder = Callable[[DataFrame, dt.date, dt.date], DataFrame]
 
 REPORT_SECTIONS: dict[str, SectionBuilder] = {
-    "snapshot": lambda cube, s, e: snapshot_table(portfolio_snapshot(cube, s, e)),
-    "cohort_split": lambda cube, s, e: cohort_table(cohort_split(cube, s, e)),
+    "portfolio_snapshot": portfolio_snapshot,
+    "cohort_split": cohort_split,
     "weekly_trend": weekly_trend,
-    "senders": window_sender_section,
-    "recipients": window_recipient_section,
-    "industries": window_industry_section,
+    "window_sender_section": window_sender_section,
+    "window_recipient_section": window_recipient_section,
+    "window_industry_section": window_industry_section,
+    "source_breakdown": analyses.source_breakdown,
+    "efficiency_outliers": lambda cube, s, e: monitoring.efficiency_outliers(between_weeks(cube, s, e), s),
 }
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("section", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
+REPORT_KEYS = {
+    "cohort_type": "string",
+    "send_week": "date",
+    "sender_esp": "string",
+    "recipient_class": "string",
+    "lead_source": "string",
+    "industry": "string",
+}
+
+
+def _measures(section: str, rows: DataFrame) -> DataFrame:
+    """One row for each number of a section's rows, with the keys that the section has."""
+    keys = [F.col(k) if k in rows.columns else F.lit(None).cast(kind).alias(k) for k, kind in REPORT_KEYS.items()]
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in rows.columns if c not in REPORT_KEYS]
+    return rows.select(F.lit(section).alias("section"), *keys, F.inline(F.array(*values)))
+
+
+def reconcile_window(
+    sends: DataFrame, leads: DataFrame, accounts: DataFrame, cube: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Eligible sends of the window at the source, in the cube, and without a known lead or mailbox."""
+    eligible = eligible_states(sends, carry=()).where(F.col("send_date").between(start, end))
+    matched = eligible.join(leads.select("lead_id"), "lead_id", "left_semi").join(
+        bounded_broadcast(accounts.select("sender_account_id")), "sender_account_id", "left_semi"
+    )
+    counts = eligible.agg(F.count("*").alias("source"), F.lit(0).alias("matched"), F.lit(0).alias("cube"))
+    counts = counts.unionAll(matched.agg(F.lit(0), F.count("*"), F.lit(0)))
+    counts = counts.unionAll(between_weeks(cube, start, end).agg(F.lit(0), F.lit(0), F.coalesce(F.sum("sends"), F.lit(0))))
+    return counts.agg(
+        F.sum("source").alias("source_sends"),
+        F.sum("cube").alias("cube_sends"),
+        (F.sum("source") - F.sum("matched")).alias("unmatched_sends"),
+    )
 
 
 def weekly_report(
-    sends: DataFrame,
-    leads: DataFrame,
-    accounts: DataFrame,
-    start: dt.date,
-    end: dt.date,
-    path: str,
-    *,
-    skip_reconciliation: bool = False,
-    align_weeks: bool = True,
-    gate: Callable[[DataFrame, DataFrame, dt.date, dt.date], list] = publication_checks,
+    sends: DataFrame, leads: DataFrame, accounts: DataFrame, start: dt.date, end: dt.date, path: str
 ) -> DataFrame:
-    """Reconcile, then write every section under ``path/<section>``; returns a manifest.
+    """Reconcile, then write the report of a window as one table under ``path``; returns it.
 
-    With ``align_weeks`` the window is first shrunk to whole weeks, so the week-based cube
-    and the date-based source count cover the same days.  A failed gate raises
-    ``ReconciliationError`` and nothing is written.
+    The window is first shrunk to whole weeks.  The source's eligible sends must equal those of
+    the cube plus those whose lead or mailbox is unknown, exactly, and the cohorts must add up;
+    else ``ReconciliationError`` is raised before anything is written.  Every report goes to a
+    folder of its own, so earlier ones stay whole whatever happens.
+
+    The table has one row for each number: its section, the keys the section has, the name of
+    the measure and its value.
     """
-    spark = sends.sparkSession
-    if align_weeks:
-        start, end = full_weeks(start, end)
+    start, end = full_weeks(start, end)
     cube = materialize(build_cube(sends, leads, accounts))
-    if not skip_reconciliation:
-        source = materialize(checks.source_daily_totals(sends))
-        enforce_gate(gate(cube, source, start, end))
-    written = []
-    for name, builder in REPORT_SECTIONS.items():
-        target = f"{path.rstrip('/')}/{name}"
-        section = materialize(builder(cube, start, end))
-        section.write.mode("overwrite").parquet(target)
-        written.append((name, section.count(), target, "written"))
-    return spark.createDataFrame(written, MANIFEST_SCHEMA)
+    reconciled = materialize(reconcile_window(sends, leads, accounts, cube, start, end))
+    totals = reconciled.first()
+    if totals.source_sends != totals.cube_sends + totals.unmatched_sends:
+        raise ReconciliationError(
+            f"{totals.source_sends} sends at the source, but {totals.cube_sends} in the cube and "
+            f"{totals.unmatched_sends} unmatched; the report is not published"
+        )
+    enforce_gate([("check_window_cohort_split", checks.check_window_cohort_split(cube, start, end))])
+    parts = [_measures("reconciliation", reconciled)]
+    parts += [_measures(name, builder(cube, start, end)) for name, builder in REPORT_SECTIONS.items()]
+    table = reduce(DataFrame.unionByName, parts)
+    target = f"{path.rstrip('/')}/{start.isoformat()}_{uuid.uuid4().hex}"
+    table.write.parquet(target)
+    return sends.sparkSession.read.schema(table.schema).parquet(target)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -10,8 +10,8 @@ weeks where the touched sends were stored before, within the touched buckets:
    intent file keyed by the batch, so a replay after a crash sees them again;
 3. union the stored rows of the affected partitions with the batch, keep each send's latest
    row, write the result to a staging folder, then swap it in with dynamic partition
-   overwrite (each partition is replaced at job commit); partitions left empty are
-   overwritten with an empty file;
+   overwrite; partitions left empty are overwritten with an empty file.  The staged copy is
+   kept until all partitions are replaced, and the next merge finishes a stopped one from it;
 4. record the batch in the ledger.
 
 Merging is idempotent: merging the same rows again, or a row older than the stored state,
@@ -30,7 +30,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from functools import reduce
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,13 +54,20 @@ def _date_text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this process created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -79,7 +85,7 @@ class WeekTable:
         self.schema = schema
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():
@@ -133,11 +139,12 @@ class CurrentSendStore:
         self.data = f"{self.root}/data"
         self.ledger_path = f"{self.root}/meta/ledger"
         self.intent_path = f"{self.root}/meta/intent"
+        self.swap_path = f"{self.root}/meta/swap"
 
     # -- reading
 
     def exists(self) -> bool:
-        return _path_exists(self.spark, self.data)
+        return path_exists(self.spark, self.data)
 
     def read_all(self) -> DataFrame:
         """Stored rows with their partition columns."""
@@ -155,7 +162,7 @@ class CurrentSendStore:
         return self.read_all().where(F.col("send_week").isin(weeks)).select(*SEND_LOG_COLUMNS)
 
     def merged_batches(self) -> set[str]:
-        if not _path_exists(self.spark, self.ledger_path):
+        if not path_exists(self.spark, self.ledger_path):
             return set()
         return {r.batch for r in self.spark.read.parquet(self.ledger_path).select("batch").collect()}
 
@@ -174,7 +181,7 @@ class CurrentSendStore:
 
     def _intent(self, batch: str) -> list[tuple]:
         path = self._intent_folder(batch)
-        if not _path_exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return []
         return [(r.send_week, r.bucket) for r in self.spark.read.parquet(path).collect()]
 
@@ -185,6 +192,7 @@ class CurrentSendStore:
         a file name); without it a random name is used.
         """
         batch = batch or uuid.uuid4().hex
+        self._finish_interrupted_swap()
         new = self._partitioned(latest_state(batch_rows.select(*SEND_LOG_COLUMNS)))
         staging_new = f"{self.root}/staging/{uuid.uuid4().hex}"
         new.write.parquet(staging_new)
@@ -207,22 +215,40 @@ class CurrentSendStore:
         weeks = sorted({w for w, _ in affected})
         if self.exists():
             stored = self.read_all().where(F.col("send_week").isin(weeks) & F.col("bucket").isin(sorted({b for _, b in affected})))
-            keys = reduce(
-                lambda a, b: a | b,
-                [(F.col("send_week") == F.lit(w)) & (F.col("bucket") == F.lit(b)) for w, b in sorted(affected)],
-            )
-            stored = stored.where(keys)
+            stored = stored.join(F.broadcast(intent), ["send_week", "bucket"], "left_semi")
             combined = stored.select(*SEND_LOG_COLUMNS).unionByName(new.select(*SEND_LOG_COLUMNS))
         else:
             combined = new.select(*SEND_LOG_COLUMNS)
         merged = self._partitioned(latest_state(combined))
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         merged.write.parquet(staging)
+        # From here on a stopped merge is finished by the next one, from the staged copy.
+        intent.withColumn("staging", F.lit(staging)).write.mode("overwrite").parquet(self.swap_path)
+        self._swap_in(staging, affected)
+        self.spark.createDataFrame([(batch, dt.datetime.now())], "batch string, merged_at timestamp").write.mode(
+            "append"
+        ).parquet(self.ledger_path)
+        _remove_own_folder(self.spark, self.swap_path)
+        _remove_own_folder(self.spark, staging)
+        _remove_own_folder(self.spark, staging_new)
+        return weeks
+
+    def _finish_interrupted_swap(self) -> None:
+        """Replace partitions that an earlier merge had staged but may not have replaced."""
+        if not path_exists(self.spark, f"{self.swap_path}/_SUCCESS"):
+            return
+        rows = self.spark.read.parquet(self.swap_path).collect()
+        if rows and path_exists(self.spark, rows[0].staging):
+            self._swap_in(rows[0].staging, {(r.send_week, r.bucket) for r in rows})
+        _remove_own_folder(self.spark, self.swap_path)
+
+    def _swap_in(self, staging: str, affected: set[tuple]) -> None:
+        """Make the ``affected`` partitions equal the rows staged for them."""
         result = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
         present = {(r.send_week, r.bucket) for r in result.select("send_week", "bucket").distinct().collect()}
-        # One task per (week, bucket) writes that partition's file: no small-file explosion.
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         (
-            result.repartition("send_week", "bucket")
+            result.hint("rebalance", "send_week", "bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("send_week", "bucket")
@@ -233,12 +259,6 @@ class CurrentSendStore:
             self.spark.createDataFrame([], content).write.mode("overwrite").parquet(
                 f"{self.data}/send_week={_date_text(week)}/bucket={bucket}"
             )
-        self.spark.createDataFrame([(batch, dt.datetime.now())], "batch string, merged_at timestamp").write.mode(
-            "append"
-        ).parquet(self.ledger_path)
-        _remove_own_folder(self.spark, staging)
-        _remove_own_folder(self.spark, staging_new)
-        return weeks
 
     def merge_locations(self, locations: Iterable[str]) -> list:
         """Merge sync batches stored as files or folders, in order, skipping merged ones."""

@@ -11,7 +11,7 @@ partition, which a replay overwrites.
 * ``current_sends_stream`` - upsert each micro-batch into the current send table.
 * ``cube_stream``          - and recompute the cube weeks the batch touched.
 * ``daily_volume_stream``  - and recompute the eligible-send counts of those weeks' days.
-* ``reply_alert_stream``   - emit each send once, the first time it shows a human reply.
+* ``reply_alert_stream``   - one alert per send for its earliest synced human reply.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..functions import classify
 from ..operators.cube import build_cube
 from ..sources.schemas import CUBE_SCHEMA, SEND_LOG_SCHEMA
-from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable
+from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable, is_folder, path_exists
 
 DAILY_SCHEMA = T.StructType(
     [
@@ -40,14 +40,20 @@ DAILY_SCHEMA = T.StructType(
 ALERT_COLUMNS = ("send_id", "first_reply_synced_at", "lead_id", "campaign_id", "send_date")
 
 
-def read_log_stream(
-    spark: SparkSession, location: str, file_pattern: str | None = None, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """The send log as a stream of micro-batches, files taken in order of arrival."""
+def read_log_stream(spark: SparkSession, location: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """The send log as a stream of micro-batches, files taken in order of arrival.
+
+    ``location`` is a folder of part files or a single file.  A location that does not exist
+    raises an error rather than giving an empty stream.  Each micro-batch costs one merge, so
+    a log of many files should be read with many files at a time.
+    """
     reader = spark.readStream.schema(SEND_LOG_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(location)
+    if not path_exists(spark, location):
+        raise FileNotFoundError(f"no send log at {location}")
+    if is_folder(spark, location):
+        return reader.parquet(location)
+    folder, _, name = location.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -145,29 +151,32 @@ def first_replies(batch: DataFrame) -> DataFrame:
 
 
 def reply_alert_stream(stream: DataFrame, layout: StreamLayout, available_now: bool = True) -> StreamingQuery:
-    """Append each send to the alert table the first time the log shows a human reply.
+    """Record each send whose log rows show a human reply.
 
-    Batch n's alerts go to partition ``batch_id=n`` and exclude sends alerted by earlier
-    batches, so a replayed batch rewrites exactly its own alerts: nothing lost, nothing twice.
+    Batch n's alerts go to partition ``batch_id=n``, which a replay of the batch overwrites:
+    nothing is lost or counted twice.  A batch never rereads earlier alerts.  A reply row that
+    arrives later but was synced earlier is appended like any other and corrects the alert,
+    because ``read_alerts`` returns each send's earliest row.
     """
-    spark = stream.sparkSession
     alerts_path = layout.table("reply_alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_replies(batch)
-        try:
-            earlier = spark.read.parquet(alerts_path).where(F.col("batch_id") < F.lit(batch_id))
-            fresh = fresh.join(earlier.select("send_id"), "send_id", "left_anti")
-        except Exception as err:  # the table does not exist before the first alert batch
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        fresh.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
+        first_replies(batch).select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{alerts_path}/batch_id={batch_id}")
 
     return _start(stream, handle, layout.checkpoint, available_now)
 
 
 def read_alerts(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    return spark.read.parquet(layout.table("reply_alerts")).select(*ALERT_COLUMNS)
+    """The alert table: one row per send, its earliest synced row with a human reply."""
+    path = layout.table("reply_alerts")
+    columns = [SEND_LOG_SCHEMA["synced_at" if c == "first_reply_synced_at" else c] for c in ALERT_COLUMNS]
+    schema = T.StructType([T.StructField(name, c.dataType) for name, c in zip(ALERT_COLUMNS, columns)])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    recorded = spark.read.schema(schema).parquet(path)
+    rest = ALERT_COLUMNS[1:]
+    earliest = recorded.groupBy("send_id").agg(F.min_by(F.struct(*rest), "first_reply_synced_at").alias("_first"))
+    return earliest.select("send_id", *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 
 def read_current(spark: SparkSession, layout: StreamLayout, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

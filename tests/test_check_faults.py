@@ -130,20 +130,35 @@ def test_gate_stops_at_first_failure(spark):
         report.enforce_gate(report.publication_checks(cube, source, WEEK, WEEK + dt.timedelta(days=6)))
 
 
-def test_failed_gate_writes_nothing(spark, scratch):
-    rows = clean_rows() + [send("o1", lead_id="nobody", send_date=WEEK)]
-    log = sends_df(spark, rows)
-    with pytest.raises(report.ReconciliationError):
-        report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK + dt.timedelta(days=6), f"{scratch}/report")
-    assert not os.path.exists(f"{scratch}/report")
+WEEK_END = WEEK + dt.timedelta(days=6)
 
 
-def test_passing_gate_writes_every_section(spark, scratch):
+def test_mismatch_stops_the_report_and_leaves_earlier_ones(spark, scratch, monkeypatch):
     log = sends_df(spark, clean_rows())
-    manifest = report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK + dt.timedelta(days=6), f"{scratch}/report")
-    rows = {r.section: r for r in manifest.collect()}
-    assert set(rows) == set(report.REPORT_SECTIONS)
-    assert spark.read.parquet(rows["snapshot"].path).count() == 3
+    first = report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK_END, f"{scratch}/report")
+    before = first.count()
+    build = report.build_cube
+    monkeypatch.setattr(report, "build_cube", lambda *a: build(*a).limit(1))  # a cube that lost rows
+    with pytest.raises(report.ReconciliationError):
+        report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK_END, f"{scratch}/report")
+    assert len(os.listdir(f"{scratch}/report")) == 1
+    assert first.count() == before > 0
+
+
+def test_report_holds_every_section_and_counts_unmatched_sends(spark, scratch):
+    rows = clean_rows() + [send("o1", lead_id="nobody", send_date=WEEK), send("o2", lead_id=None, send_date=WEEK)]
+    log = sends_df(spark, rows)
+    # The window begins and ends midweek and shrinks to the one whole week inside it.
+    start, end = WEEK - dt.timedelta(days=3), WEEK_END + dt.timedelta(days=2)
+    table = report.weekly_report(log, leads_df(spark), accounts_df(spark), start, end, f"{scratch}/report")
+    found = table.collect()
+    assert {r.section for r in found} >= {"reconciliation", "portfolio_snapshot", "cohort_split", "weekly_trend", "source_breakdown"}
+    totals = {r.measure: r.value for r in found if r.section == "reconciliation"}
+    assert totals["unmatched_sends"] == 2
+    assert totals["source_sends"] == totals["cube_sends"] + 2
+    assert {r.send_week for r in found if r.section == "weekly_trend"} == {WEEK}
+    snapshot = {r.measure: r.value for r in found if r.section == "portfolio_snapshot"}
+    assert snapshot["sends"] == totals["cube_sends"]
 
 
 def test_active_only_suite_reconciles_like_with_like(spark):
@@ -161,9 +176,10 @@ def test_active_only_suite_reconciles_like_with_like(spark):
 def test_full_gate_stops_at_reused_send_id_before_window_checks(spark, scratch):
     rows = clean_rows() + [send("i0", lead_id="lead-2", send_date=WEEK - dt.timedelta(days=3), send_status="failed", synced_at=dt.datetime(2025, 12, 20))]
     log = sends_df(spark, rows)
+    _, _, cube, source = build(spark, rows)
     gate = report.full_gate_for(log, leads_df(spark))
     with pytest.raises(report.ReconciliationError, match="check_"):
-        report.weekly_report(log, leads_df(spark), accounts_df(spark), WEEK, WEEK + dt.timedelta(days=6), f"{scratch}/r", gate=gate)
+        report.enforce_gate(gate(cube, source, WEEK, WEEK_END))
     _, _, cube, source = build(spark, clean_rows())
     clean_gate = report.full_gate_for(sends_df(spark, clean_rows()), leads_df(spark))
     assert report.run_gate(clean_gate(cube, source, WEEK, WEEK + dt.timedelta(days=6))).passed

@@ -13,6 +13,7 @@ from sendlens.operators.states import current_sends
 from sendlens.plans import approx, history
 from sendlens.sources import read_source_tables
 
+from .rows import send, sends_df
 from .conftest import assert_same_rows, normalized, tables_dir
 
 
@@ -70,11 +71,20 @@ def test_append_history_equals_full_rebuild(spark):
     cut = dt.datetime(2025, 11, 1)
     before = t.sends.where(F.col("synced_at") <= F.lit(cut))
     after = t.sends.where(F.col("synced_at") > F.lit(cut))
-    incremental = history.append_history(history.send_state_history(before), after)
+    incremental = history.append_history(history.send_state_history(before), before, after)
     full = history.send_state_history(t.sends)
     assert normalized(map(tuple, incremental.collect())) == normalized(map(tuple, full.collect()))
 
 
+def test_late_row_between_unchanged_states(spark):
+    """The latest state stays right when a late row falls between two equal ones."""
+    rows = [send("s", synced_at=dt.datetime(2025, 12, d), is_bounced=False) for d in (1, 5)]
+    late = [send("s", synced_at=dt.datetime(2025, 12, 3), is_bounced=True)]
+    log, batch = sends_df(spark, rows), sends_df(spark, late)
+    got = history.append_history(history.send_state_history(log), log, batch).orderBy("valid_from").collect()
+    assert [(r.is_bounced, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got] == [(False, 1, 3), (True, 3, 5), (False, 5, None)]
+
+
 def test_leads_reached_within_five_percent(spark):
     t = _tables(spark)
     enriched = enriched_sends(t.sends, t.leads, t.accounts)

@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sendlens.operators.cube import build_cube
+from sendlens.operators.cube import build_cube, cube_slice, stored_slice
 from sendlens.operators.states import current_sends
+from sendlens.plans import jobs
 from sendlens.plans.refresh import CubeStore
 from sendlens.sources import read_source_tables
 from sendlens.sources.stores import CurrentSendStore
@@ -110,14 +111,83 @@ def test_reply_alerts_once_per_send(spark, scratch, log_files):
     same(alerts, streams.first_replies(t.sends))
 
 
-def test_cube_store_refresh_equals_full_build(spark, scratch):
+def test_replies_do_not_depend_on_file_order(spark, scratch, log_files):
     t = read_source_tables(spark, tables_dir("odd"))
-    store = CubeStore(spark, scratch, buckets=4)
-    for cut in CUTS[:3]:
-        store.refresh(t.sends.where(F.col("synced_at") <= F.lit(cut)), t.leads, t.accounts)
-    before = store.cube.read().where(F.col("send_week") < F.lit(dt.date(2025, 7, 14))).collect()
-    store.refresh(t.sends, t.leads, t.accounts)
+    layout = streams.StreamLayout(os.path.join(scratch, "alerts"))
+    for i, path in enumerate(reversed(log_files)):  # the latest rows arrive first
+        _arrive([path], os.path.join(scratch, "incoming"))
+        source = streams.read_log_stream(spark, os.path.join(scratch, "incoming"))
+        streams.reply_alert_stream(source, layout).awaitTermination()
+    same(streams.read_alerts(spark, layout), streams.first_replies(t.sends))
+
+
+JOBS = ("stream_current_sends", "stream_cube", "stream_daily_volume", "stream_reply_alerts")
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_read_a_file_and_a_folder_of_part_files_alike(spark, scratch, job):
+    source = tables_dir("odd")
+    for name in ("leads", "sender_accounts"):
+        shutil.copy2(os.path.join(source, f"{name}.parquet"), scratch)
+    log = spark.read.parquet(os.path.join(source, "email_send_events.parquet"))
+    log.repartition(3).write.parquet(os.path.join(scratch, "email_send_events.parquet"))
+    whole = getattr(jobs, job)(spark, source)
+    assert whole.count() > 0
+    same(getattr(jobs, job)(spark, scratch), whole)
+
+
+def test_missing_log_is_an_error(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_current_sends(spark, scratch)
+
+
+def test_stopped_merge_is_finished_by_the_next(spark, scratch, log_files, monkeypatch):
+    t = read_source_tables(spark, tables_dir("odd"))
+    store = CurrentSendStore(spark, scratch, buckets=2)
+    for path in log_files[:3]:
+        store.merge(spark.read.parquet(path), batch=path)
+
+    def stop(self, staging, affected):
+        # Partitions are gone and their replacements not yet there.
+        for week, bucket in affected:
+            shutil.rmtree(f"{self.data}/send_week={week}/bucket={bucket}", ignore_errors=True)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(CurrentSendStore, "_swap_in", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge(spark.read.parquet(log_files[3]), batch=log_files[3])
+    store = CurrentSendStore(spark, scratch, buckets=2)
+    store.merge_locations(log_files)
+    same(store.read(), current_sends(t.sends))
+
+
+def test_cube_store_takes_rows_of_any_sync_time(spark, scratch):
+    t = read_source_tables(spark, tables_dir("odd"))
+    store = CubeStore(spark, scratch, buckets=2)
+    part = F.pmod(F.xxhash64("send_id", "synced_at"), F.lit(3))  # deliveries with equal, earlier and later times
+    for i in (2, 0, 1, 1):
+        store.refresh(t.sends.where(part == i), t.leads, t.accounts)
     same(store.read(), build_cube(t.sends, t.leads, t.accounts))
-    after_twice = store.refresh(t.sends, t.leads, t.accounts)
-    same(after_twice, build_cube(t.sends, t.leads, t.accounts))
-    assert before
+
+
+def test_stored_slice_reads_only_its_weeks(spark, scratch):
+    t = read_source_tables(spark, tables_dir("sf0.01"))
+    store = CurrentSendStore(spark, scratch, buckets=2)
+    store.merge(t.sends)
+    start, end = dt.date(2025, 11, 3), dt.date(2025, 11, 10)
+    got = stored_slice(store, t.leads, t.accounts, "intent", start, end)
+    same(got, cube_slice(build_cube(t.sends, t.leads, t.accounts), "intent", start, end))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(send_week" in plan
+    assert stored_slice(store, t.leads, t.accounts, "intent", dt.date(2020, 1, 6), dt.date(2020, 1, 6)).count() == 0
+
+
+def test_cube_refresh_reads_new_files_only(spark, scratch, log_files):
+    t = read_source_tables(spark, tables_dir("odd"))
+    store = CubeStore(spark, os.path.join(scratch, "store"), buckets=2)
+    source = os.path.join(scratch, "incoming")
+    _arrive(log_files[2:], source)
+    store.refresh_from_files(source, t.leads, t.accounts)
+    _arrive(log_files[:2], source)
+    same(store.refresh_from_files(source, t.leads, t.accounts), build_cube(t.sends, t.leads, t.accounts))
