@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from sendlens.operators.cube import with_cube_rates
 from sendlens.plans import monitoring
 from sendlens.sources.schemas import CUBE_SCHEMA
@@ -41,8 +39,7 @@ def test_bounce_alert(spark):
     product = monitoring.product
     df = spark.createDataFrame([(100 * BILLION, 100 * BILLION)], "a bigint, b bigint")
     assert int(df.select(product("a", "b").alias("p")).first().p) == 10**22
-    rows = [("m", "platform_a", w, i == 4 and n < 60) for i, w in enumerate(weeks) for n in range(200)]
+    rows = [("m", "platform_a", w, n < (60 if i == 4 else 4)) for i, w in enumerate(weeks) for n in range(200)]
     sends = spark.createDataFrame(rows, "sender_account_id string, sender_esp string, send_week date, is_bounced boolean")
-    sends = sends.withColumn("is_bounced", F.col("is_bounced") | (F.rand(1) < 0.02))
     statuses = {r.send_week: r.status for r in monitoring.mailbox_bounce_alerts(sends).collect()}
     assert statuses[weeks[4]] == "spike" and "spike" not in {statuses[w] for w in weeks[:4]}
