@@ -5,10 +5,10 @@ the smallest and the largest value are kept: two values of the signature for eac
 Documents that agree in all values of one of the bands share a bucket.  Documents with equal
 sets are first replaced by one of them.
 
-A bucket may hold a large group of near copies, so its pairs are never listed.  Each round
-compares the members of every bucket with one of them and joins those that are similar
-enough; only members that are still in different components after these rounds are compared
-one by one.  Every similar pair of a bucket therefore ends in one component.
+A bucket may hold a large group of near copies, so its pairs are never listed.  The members
+of every bucket are first compared with one of them, which joins most groups.  Members that
+are then still in different components are compared one by one, unless the number of shingles
+that they share with anyone rules it out.  Every similar pair ends in one component.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ MIN_SIMILARITY_PERCENT = 80
 # once in 20 million times.
 PERMUTATIONS = 64
 BAND_VALUES = 4
-ROUNDS = 3
+ROUNDS = 1
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,6 +71,28 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * F.col("common") >= percent * (F.col("all") - F.col("common"))).select("low", "high")
 
 
+def _pairs_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs in one bucket that are not yet in one component and could be similar enough.
+
+    Two sets can only share shingles that others have as well, so a set with many shingles of
+    its own, like a heavily edited copy, is ruled out against most others without comparing.
+    """
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    mixed = materialize(members.join(mixed.select("bucket"), "bucket"))
+    left = sets.join(mixed.select("id").distinct(), "id", "left_semi")
+    own = left.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    own = own.agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    sizes = left.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
+    sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+    one = materialize(mixed.join(sizes, "id"))
+    two = one.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "common")])
+    most = F.least("common", "other_common")
+    similar = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
+    return one.join(two, "bucket").filter((F.col("component") < F.col("other_component")) & similar).select(
+        "id", F.col("other_id").alias("other")
+    )
+
+
 def _label(ids: DataFrame, found: DataFrame) -> DataFrame:
     """Move the components in ``ids`` (id, component, ...) to those found among them."""
     found = found.select(F.col("id").alias("component"), F.col("component").alias("to"))
@@ -129,8 +151,7 @@ def find_components(
             )
             pairs = members.join(middle, "bucket").filter(F.col("component") != F.col("m.component")).select("id", F.col("m.id").alias("other"))
         else:
-            others = members.select("bucket", F.col("id").alias("other"), F.col("component").alias("its"))
-            pairs = members.join(others, "bucket").filter("component < its").select("id", "other")
+            pairs = _pairs_between_components(members, sets, percent)
         pairs = pairs.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()
         confirmed = materialize(_confirm(pairs, sets, percent))
         if confirmed.isEmpty():
