@@ -34,6 +34,9 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 ROUNDS = 1
 
+# Sets with no more shingles than this in all, 32 MB, are sent to the pairs and not shuffled.
+BROADCAST_SHINGLES = 4_000_000
+
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 _BAND_SEEDS = _random.integers(0, 2**63, 2 * PERMUTATIONS // BAND_VALUES, np.uint64)
@@ -65,6 +68,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (low, high) whose sets are similar enough."""
     one = sets.select(F.col("id").alias("low"), F.col("shingles").alias("a"))
     two = sets.select(F.col("id").alias("high"), F.col("shingles").alias("b"))
+    held = sets.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    if held <= BROADCAST_SHINGLES:
+        one, two = F.broadcast(one), F.broadcast(two)
     both = pairs.join(one, "low").join(two, "high").select(
         "low", "high", F.size(F.array_intersect("a", "b")).alias("common"), (F.size("a") + F.size("b")).alias("all")
     )
