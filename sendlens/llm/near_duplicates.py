@@ -34,8 +34,8 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 ROUNDS = 1
 
-# Sets with no more shingles than this in all, 32 MB, are sent to the pairs and not shuffled.
-BROADCAST_SHINGLES = 4_000_000
+# Sets with no more shingles than this in all, 4 MB, are sent to the pairs and not shuffled.
+BROADCAST_SHINGLES = 500_000
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(0, 2**63, (PERMUTATIONS, 1), np.uint64) * np.uint64(2) + np.uint64(1)

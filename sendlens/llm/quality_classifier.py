@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .arrow import map_batches
 
-FEATURES = 384
+FEATURES = 256
 KERNEL_WIDTH = 3.0
 RIDGE = 1e-3
 FOLDS = 4
@@ -125,8 +125,9 @@ def fit(rows: DataFrame) -> Model | None:
         if not np.isscalar(sums):
             yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
-    # The partitions' sums are added in two levels; eight matrices reach the driver program.
-    added = rows.mapInArrow(partial_sums, "sums binary").repartition(8).mapInArrow(add, "sums binary").collect()
+    # The partitions' sums are added in two levels; one set of matrices reaches the driver program.
+    partial = rows.mapInArrow(partial_sums, "sums binary").repartition(8).mapInArrow(add, "sums binary")
+    added = partial.repartition(1).mapInArrow(add, "sums binary").collect()
     sums = sum(np.frombuffer(r.sums) for r in added).reshape(FOLDS, width, width + 1)
 
     def solve(total: np.ndarray) -> np.ndarray:
