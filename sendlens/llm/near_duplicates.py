@@ -7,8 +7,8 @@ sets are first replaced by one of them.
 
 A bucket may hold a large group of near copies, so its pairs are never listed.  The members
 of every bucket are first compared with one of them, which joins most groups.  Members that
-are then still in different components are compared one by one, unless the number of shingles
-that they share with anyone rules it out.  Every similar pair ends in one component.
+are then still in different components are compared one by one, unless short sketches of their
+sets already differ too much.  Every similar pair ends in one component.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ PERMUTATIONS = 64
 BAND_VALUES = 4
 ROUNDS = 1
 
+# Enough to tell edited copies of up to some 2,000 words apart; longer ones are compared whole.
+SKETCH_BITS = 1024
+
 # Sets with no more shingles than this in all, 4 MB, are sent to the pairs and not shuffled.
 BROADCAST_SHINGLES = 500_000
 
@@ -64,6 +67,21 @@ def bands(shingles: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` classes of shingles, whether the set holds an odd number.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    counts = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
+def _similar(percent: int) -> F.Column:
+    """Whether two sets may be similar enough, by (size, sketch) and (other_size, other_sketch)."""
+    words = [F.get("sketch", F.lit(i)).bitwiseXOR(F.get("other_sketch", F.lit(i))) for i in range(SKETCH_BITS // 64)]
+    return (100 + percent) * sum(map(F.bit_count, words)) <= (100 - percent) * (F.col("size") + F.col("other_size"))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (low, high) whose sets are similar enough."""
     one = sets.select(F.col("id").alias("low"), F.col("shingles").alias("a"))
@@ -80,23 +98,19 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _pairs_between_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs in one bucket that are not yet in one component and could be similar enough.
 
-    Two sets can only share shingles that others have as well, so a set with many shingles of
-    its own, like a heavily edited copy, is ruled out against most others without comparing.
+    The join itself compares the sketches of two members, so that the many pairs of heavily
+    edited copies, which share a bucket but too few shingles, are never written out.
     """
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
     mixed = materialize(members.join(mixed.select("bucket"), "bucket"))
-    left = sets.join(mixed.select("id").distinct(), "id", "left_semi")
-    own = left.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    own = own.agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    sizes = left.select("id", F.size("shingles").alias("size")).join(own, "id", "left")
-    sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
-    one = materialize(mixed.join(sizes, "id"))
-    two = one.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "common")])
-    most = F.least("common", "other_common")
-    similar = 100 * most >= percent * (F.col("size") + F.col("other_size") - most)
-    return one.join(two, "bucket").filter((F.col("component") < F.col("other_component")) & similar).select(
-        "id", F.col("other_id").alias("other")
-    )
+    buckets = mixed.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    sketches = sets.select("id", F.size("shingles").alias("size"), "sketch")
+    one = mixed.join(buckets, "id").join(sketches, "id")
+    two = one.select(*[F.col(c).alias(f"other_{c}") for c in one.columns])
+    # Of the buckets that two members share, only the first gives their pair.
+    first = F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets"))
+    apart = F.col("component") < F.col("other_component")
+    return one.join(two, (F.col("bucket") == F.col("other_bucket")) & apart & _similar(percent) & first).select("id", F.col("other_id").alias("other"))
 
 
 def _label(ids: DataFrame, found: DataFrame) -> DataFrame:
@@ -141,10 +155,11 @@ def find_components(
     members = materialize(buckets.join(shared, "bucket").select("bucket", F.col("first").alias("id"), F.col("first").alias("component")))
 
     def read_sets(part: pa.RecordBatch) -> dict:
-        return {"id": part["id"], "shingles": [shingle_set(t or b"", shingle_words).view(np.int64) for t in part["text"].to_pylist()]}
+        found = [shingle_set(t or b"", shingle_words) for t in part["text"].to_pylist()]
+        return {"id": part["id"], "shingles": [s.view(np.int64) for s in found], "sketch": [parity_sketch(s) for s in found]}
 
     wanted = rows.join(members.select("id").distinct(), "id", "left_semi")
-    sets = materialize(map_batches(wanted, "id long, shingles array<long>", read_sets, "text"))
+    sets = materialize(map_batches(wanted, "id long, shingles array<long>, sketch array<long>", read_sets, "text"))
 
     links = linkable.join(same.select("digest", "first"), "digest").filter("first < id").select(
         F.col("first").alias("low"), F.col("id").alias("high")
@@ -156,6 +171,9 @@ def find_components(
                 F.min(F.struct(F.xxhash64("id", F.lit(turn)), F.col("id").alias("id"), F.col("component").alias("component"))).alias("m")
             )
             pairs = members.join(middle, "bucket").filter(F.col("component") != F.col("m.component")).select("id", F.col("m.id").alias("other"))
+            sketches = sets.select("id", F.size("shingles").alias("size"), "sketch")
+            others = sketches.toDF("other", "other_size", "other_sketch")
+            pairs = pairs.distinct().join(sketches, "id").join(others, "other").filter(_similar(percent))
         else:
             pairs = _pairs_between_components(members, sets, percent)
         pairs = pairs.select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high")).distinct()

@@ -63,3 +63,12 @@ def test_components_of_long_paths(spark):
     got = dict(map(tuple, components(df).collect()))
     assert got == {i: 0 for i in [*range(1, 61), 200]} | {101: 100, 102: 100}
     assert components(df.limit(0)).collect() == []
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    random = np.random.default_rng(3)
+    for size in (1, 40, 3000):
+        one = np.unique(random.integers(0, 2**63, size, np.uint64))
+        two = np.concatenate((one[size // 5 :], np.unique(random.integers(0, 2**63, size // 4, np.uint64))))
+        bits = near_duplicates.parity_sketch(one) ^ near_duplicates.parity_sketch(two)
+        assert int(np.bitwise_count(bits.view(np.uint64)).sum()) <= len(np.setxor1d(one, two))
