@@ -16,13 +16,12 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,28 +57,47 @@ class ByteBpe:
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, (1 << 62, -1)))
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, texts: list[str]) -> list[array]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(self._stretches(text))
-        self._learn(list(new.difference(self.known)))
-        look_up = self.known.__getitem__
-        return [array("i", chain.from_iterable(map(look_up, self._stretches(text)))) for text in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        odd = np.array([_ODD_SPACE.search(text) is not None for text in texts], bool)
+        plain = pa.array([t for t, o in zip(texts, odd) if not o], pa.large_string())
+        cut = [self._stretches(plain), pa.array([self.split(t) for t, o in zip(texts, odd) if o], pa.list_(pa.large_string()))]
+        cut = pa.concat_arrays(cut)
+        found = cut.flatten().dictionary_encode()
+        learned = self._ids_of(found.dictionary.to_pylist())
+
+        # Put the ids of each stretch where it stands, for all texts at once.
+        sizes = np.fromiter(map(len, learned), np.int64, len(learned))
+        ids = np.fromiter(chain.from_iterable(learned), np.int32, sizes.sum())
+        which = found.indices.to_numpy()
+        counts = sizes[which]
+        stops = np.concatenate(([0], np.cumsum(counts)))
+        shift = (np.cumsum(sizes) - sizes)[which] - stops[:-1]
+        ids = ids[np.repeat(shift, counts) + np.arange(stops[-1])]
+
+        stops = stops[cut.offsets.to_numpy()]
+        out = [ids] * len(texts)
+        for i, start, stop in zip(np.argsort(odd, kind="stable"), stops, stops[1:]):
+            out[i] = ids[start:stop]
+        return out
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def _stretches(self, text: str) -> Iterator[str]:
-        """Cut ``text`` where the split pattern surely cuts too.
+    @staticmethod
+    def _stretches(texts: pa.Array) -> pa.Array:
+        """Cut texts without odd white space where the split pattern surely cuts too.
 
         With only single spaces and line breaks, a word never reaches back over a space that
-        starts it, and a line break is a word of its own.
+        starts it, and a line break is a word of its own.  Some stretches are empty.
         """
-        if _ODD_SPACE.search(text):
-            return iter(self.split(text))
-        return filter(None, text.replace(" ", "\r ").replace("\n", "\r\n\r").split("\r"))
+        marked = pc.replace_substring(pc.replace_substring(texts, " ", "\r "), "\n", "\r\n\r")
+        return pc.split_pattern(marked, "\r")
+
+    def _ids_of(self, stretches: list[str]) -> list[tuple[int, ...]]:
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn([s for s in stretches if s not in self.known])
+        return [self.known[s] for s in stretches]
 
     def _learn(self, stretches: list[str]) -> None:
         cut = [self.split(s) for s in stretches]
