@@ -32,7 +32,7 @@ from .arrow import map_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Strings whose ids a worker process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 # White space other than single spaces and single line breaks.
 _ODD_SPACE = re.compile(r"\s\s|[^\S \n]")
@@ -72,7 +72,9 @@ class ByteBpe:
         counts = sizes[which]
         stops = np.concatenate(([0], np.cumsum(counts)))
         shift = (np.cumsum(sizes) - sizes)[which] - stops[:-1]
-        ids = ids[np.repeat(shift, counts) + np.arange(stops[-1])]
+        places = np.repeat(shift.astype(np.int32), counts)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = ids[places]
 
         stops = stops[cut.offsets.to_numpy()]
         out = [ids] * len(texts)
@@ -108,7 +110,7 @@ class ByteBpe:
 
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks that pairs of adjacent symbols merge into; -1 where there is none."""
-        keys = left << 32 | right  # negative, and so never found, where a symbol is
+        keys = left.astype(np.int64) << 32 | right  # negative, and so never found, where a symbol is
         at = np.searchsorted(self.pairs, keys)
         return np.where(self.pairs[at] == keys, self.merged[at], -1)
 
@@ -119,12 +121,12 @@ class ByteBpe:
         # The symbols of all words in one row; -1 stands before, between and after them.
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes + 1)
-        symbols = np.full(ends[-1] + 1, -1, np.int64)
+        symbols = np.full(ends[-1] + 1, -1, np.int32)
         inside = np.ones(len(symbols), bool)
         inside[0] = inside[ends] = False
         symbols[inside] = self.single_bytes[np.frombuffer(b"".join(words), np.uint8)]
-        after = np.arange(1, len(symbols) + 1)
-        before = np.arange(-1, len(symbols) - 1)
+        after = np.arange(1, len(symbols) + 1, dtype=np.int32)
+        before = np.arange(-1, len(symbols) - 1, dtype=np.int32)
 
         index: dict[int, list[np.ndarray]] = {}
         queue: list[int] = []
