@@ -4,6 +4,7 @@ A page becomes a stream of blocks, each with the elements around it.  The stream
 are aligned one after another into a wrapper: an expression without alternatives, in which an
 element that some pages lack is optional, one that follows itself is repeated, and text that
 differs is a slot.  Text that is the same on all pages belongs to the site, not the page.
+The element that holds most of the text that differs is the article.
 
 Tasks align the pages they hold and hand on one wrapper for each host; wrappers are aligned
 with each other in the same way, in two levels.  A host with a third of all pages is
@@ -14,7 +15,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Collection
+from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -37,6 +41,8 @@ BLOCKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements of running text; a title (h1) may stand apart from it.
+PROSE = frozenset("h2 h3 h4 h5 h6 p pre ul ol dl li dt dd blockquote table figure".split())
 # Elements whose content is not text of the page, up to their end tag.
 HIDDEN = "head|script|style|noscript|template|textarea|svg|iframe|object|select|math"
 CLOSED_BY = {"li": "ul ol menu dir", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
@@ -47,6 +53,10 @@ BOILERPLATE_WORDS = frozenset(
     "login menu modal nav navbar navigation newsletter notice notices popup promo related reply search share sharing sidebar "
     "signup social sponsor sponsored subscribe widget complementary contentinfo".split()
 )
+# Of these tags, none ever stands around an article.
+SURE_TAGS = BOILERPLATE_TAGS - {"form", "fieldset"}
+# Share of the differing text from which an element is the page's layout, not a part beside the article.
+LAYOUT_SHARE = 0.95
 # These can also be the head of the article itself, and count only outside it.
 OUTER_WORDS = frozenset("banner header masthead topbar".split())
 
@@ -58,10 +68,15 @@ _TOKEN = re.compile(
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
-def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order, each with the signatures of the elements around it."""
-    out: list[tuple[tuple[str, ...], str]] = []
+# Signatures of the elements around a text, the text, and the elements' numbers on the page.
+Block = tuple[tuple[str, ...], str, tuple[int, ...]]
+
+
+def blocks(html: str) -> list[Block]:
+    """The page's blocks of text in order, each with the elements around it."""
+    out: list[Block] = []
     path: list[str] = []
+    numbers: list[int] = []
     tags: list[str] = []
     held: list[str] = []
 
@@ -69,11 +84,11 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         text = " ".join(unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append((tuple(path), text))
+            out.append((tuple(path), text, tuple(numbers)))
 
     def close(wanted: str) -> None:
         at = len(tags) - 1 - tags[::-1].index(wanted)
-        del tags[at:], path[at:]
+        del tags[at:], path[at:], numbers[at:]
 
     last = 0
     for token in _TOKEN.finditer(html):
@@ -105,20 +120,27 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
         names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"]))
         words = sorted(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
         tags.append(tag)
-        path.append(".".join([tag, *words]))
+        path.append(".".join([tag, *words]) if tag != "body" else tag)
+        numbers.append(token.start())
     held.append(html[last:])
     flush()
     return out
 
 
-def is_boilerplate(path: tuple[str, ...]) -> bool:
-    """Whether an element around a block marks it as something else than the article."""
+def _tag(signature: str) -> str:
+    return signature.partition(".")[0]
+
+
+def is_boilerplate(path: tuple[str, ...], cleared: Collection[tuple[str, ...]] = ()) -> bool:
+    """Whether an element around a block, other than the ``cleared`` ones, marks it as something else than the article."""
     inside = False
-    for signature in path:
+    for i, signature in enumerate(path):
         tag, *words = signature.split(".")
-        if tag in ("body", "html"):
+        if tag == "body":
             continue
         inside |= tag in ("article", "main")
+        if cleared and path[: i + 1] in cleared:
+            continue
         if tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(words):
             return True
         if not inside and (tag == "header" or not OUTER_WORDS.isdisjoint(words)):
@@ -127,41 +149,45 @@ def is_boilerplate(path: tuple[str, ...]) -> bool:
 
 
 def new_wrapper() -> dict:
-    return {"pages": 0, "inner": {}}
+    return {"pages": 0, "repeated": False, "texts": {}, "size": 0, "inner": {}}
+
 
+def _mark(text: str) -> str:
+    """The text itself, or a short stand-in for a long one."""
+    return text if len(text) <= 60 else f"{text[:20]}... {blake2b(text.encode('utf-8', 'replace'), digest_size=12).hexdigest()}"
 
-def page_wrapper(page: list[tuple[tuple[str, ...], str]]) -> dict:
-    """The expression that matches one page only."""
-    top = new_wrapper() | {"pages": 1}
-    last: tuple[str, ...] = ()
-    for path, text in page:
+
+def page_wrapper(page: list[Block]) -> dict:
+    """The expression that matches one page only; one without text matches nothing."""
+    top = new_wrapper() | {"pages": min(1, len(page))}
+    seen: dict[int, int] = {}
+    for path, text, elements in page:
         node = top
-        for i, signature in enumerate(path):
-            inner = node["inner"].get(signature)
-            if inner is None:
-                inner = node["inner"][signature] = {"pages": 1, "repeated": False, "text": "", "size": 0, "inner": {}}
-            elif path[: i + 1] != last[: i + 1] or i == len(path) - 1:
-                inner["repeated"] = True
-            node = inner
-        if path:
-            node["text"] = text if node["text"] in ("", text) else None
+        for signature, element in zip(path, elements):
+            if signature not in node["inner"]:
+                node["inner"][signature] = new_wrapper() | {"pages": 1}
+            node = node["inner"][signature]
+            node["repeated"] |= seen.setdefault(id(node), element) != element
+        mark = _mark(text)
+        if mark not in node["texts"]:
+            node["texts"][mark] = len(text)
             node["size"] += len(text)
-        last = path
     return top
 
 
 def align(one: dict, two: dict) -> dict:
     """Extend wrapper ``one`` so that it also matches what ``two`` matches.
 
-    Elements with the same signature in the same place match; text that differs becomes a slot
-    (None), and an element found on fewer pages than the one around it is optional.
+    Elements with the same signature in the same place match.  ``texts`` keeps the texts (with
+    their lengths) that all pages have there; other text is a slot, known by its ``size`` only.
+    An element found on fewer pages than the one around it is optional.
     """
+    if not two["pages"]:
+        return one
+    one["texts"] = {t: n for t, n in one["texts"].items() if t in two["texts"]} if one["pages"] else two["texts"]
     one["pages"] += two["pages"]
-    if "text" in two:
-        one["repeated"] |= two["repeated"]
-        one["size"] += two["size"]
-        if one["text"] != two["text"]:
-            one["text"] = None
+    one["repeated"] |= two["repeated"]
+    one["size"] += two["size"]
     for signature, inner in two["inner"].items():
         if signature in one["inner"]:
             align(one["inner"][signature], inner)
@@ -170,50 +196,113 @@ def align(one: dict, two: dict) -> dict:
     return one
 
 
+def _differing(node: dict) -> int:
+    """Characters of the element's own text that are not the same on all pages."""
+    return node["size"] - node["pages"] * sum(node["texts"].values())
+
+
 def expression(wrapper: dict) -> str:
     """The wrapper as a regular expression over elements; "#" is a slot for text."""
     parts = []
     for signature, inner in wrapper["inner"].items():
-        text = "#" if inner["text"] is None else inner["text"]
+        text = "#" if _differing(inner) or len(inner["texts"]) > 1 else "".join(inner["texts"])
         body = f"<{signature}>{text}{expression(inner)}</{signature.split('.')[0]}>"
         mark = {(0, 0): "", (0, 1): "+", (1, 0): "?", (1, 1): "*"}[inner["pages"] < wrapper["pages"], inner["repeated"]]
         parts.append(f"({body}){mark}" if mark else body)
     return "".join(parts)
 
 
-def content_root(wrapper: dict) -> tuple[str, ...]:
-    """The element that holds most of the text that differs between pages."""
+class Content(NamedTuple):
+    """Where a wrapper's article lies."""
+
+    root: tuple[str, ...]
+    cleared: frozenset[tuple[str, ...]]  # elements that are no boilerplate, whatever their names say
+    template: bool  # whether text that all pages share is known to be template
 
-    def size(node: dict, path: tuple[str, ...]) -> int:
-        own = node.get("size", 0) if node.get("text", "") is None else 0
-        return own + sum(size(inner, (*path, s)) for s, inner in node["inner"].items() if not is_boilerplate((*path, s)))
 
-    path, node = (), wrapper
-    while True:
-        sizes = {s: size(inner, (*path, s)) for s, inner in node["inner"].items() if not is_boilerplate((*path, s))}
-        best = max(sizes, key=sizes.get, default=None)
-        if best is None or sizes[best] < 0.8 * max(1, size(node, path)) or node["inner"][best]["repeated"]:
-            return path
-        path, node = (*path, best), node["inner"][best]
+def _has_prose(node: dict) -> bool:
+    return any(_tag(s) == "p" or _tag(s) in HEADINGS or _has_prose(inner) for s, inner in node["inner"].items())
 
 
-def main_text(page: list[tuple[tuple[str, ...], str]], wrapper: dict) -> str:
+def find_content(wrapper: dict) -> Content:
+    """The element that holds most of the text that differs between pages.
+
+    An ``article`` or ``main`` that is there once needs to hold only half of it.  Articles that
+    are repeated are more likely teasers or comments, and weigh half.  With few pages, or copies
+    of one page, all text counts as differing.
+    """
+    cleared: set[tuple[str, ...]] = set()
+
+    def size(node: dict, path: tuple[str, ...], own) -> float:
+        total = own(node)
+        for s, inner in node["inner"].items():
+            if not is_boilerplate((*path, s), cleared):
+                total += size(inner, (*path, s), own) * (0.5 if _tag(s) == "article" and inner["repeated"] else 1)
+        return total
+
+    def clear(node: dict, path: tuple[str, ...], own) -> bool:
+        """Clear an element beside which next to nothing differs; its names tell of the layout."""
+        rest, found = size(node, path, own), {}
+        for s, inner in node["inner"].items():
+            here = (*path, s)
+            if _tag(s) not in SURE_TAGS and is_boilerplate(here, cleared) and _has_prose(inner):
+                cleared.add(here)
+                found[here] = size(inner, here, own)
+                cleared.remove(here)
+        best = max(found, key=lambda p: (found[p], p), default=None)
+        if best is None or found[best] <= LAYOUT_SHARE * (rest + found[best]):
+            return False
+        cleared.add(best)
+        return True
+
+    def descend(own) -> tuple[str, ...]:
+        path, node = (), wrapper
+        while True:
+            while clear(node, path, own):
+                pass
+            inner = {s: n for s, n in node["inner"].items() if not is_boilerplate((*path, s), cleared)}
+            sizes = {s: size(n, (*path, s), own) for s, n in inner.items()}
+            best = max(sizes, key=lambda s: (sizes[s], s), default=None)
+            # Running text beside the largest element belongs to the article as well.
+            prose = own(node) or any(sizes[s] for s in sizes if _tag(s) in PROSE)
+            if best is None or not sizes[best] or prose or inner[best]["repeated"] or (path and _tag(path[-1]) == "article"):
+                return path
+            needed = 0.5 if _tag(best) in ("article", "main") else 0.8
+            if sizes[best] < needed * size(node, path, own):
+                return path
+            path, node = (*path, best), inner[best]
+
+    if wrapper["pages"] >= MIN_PAGES:
+        root = descend(_differing)
+        if size(wrapper, (), _differing):
+            return Content(root, frozenset(cleared), True)
+        cleared.clear()
+    return Content(descend(lambda node: node["size"]), frozenset(cleared), False)
+
+
+def main_text(page: list[Block], wrapper: dict, content: Content) -> str:
     """The blocks of the article, joined by an empty line."""
-    marked = [any(s.split(".")[0] in ("article", "main") for s in path) for path, _ in page]
-    root = () if any(marked) else content_root(wrapper)
-    if root and not any(path[: len(root)] == root for path, _ in page):
-        root = ()
-    kept = []
-    for (path, text), article in zip(page, marked):
-        if is_boilerplate(path) or (any(marked) and not article) or path[: len(root)] != root:
-            continue
+
+    def is_template(path: tuple[str, ...], text: str) -> bool:
         node = wrapper
         for signature in path:
-            node = node["inner"].get(signature, {"inner": {}})
-        template = wrapper["pages"] >= MIN_PAGES and node.get("pages") == wrapper["pages"] and node.get("text") == text
-        if article or not template:
-            kept.append(text)
-    return "\n\n".join(kept)
+            node = node["inner"].get(signature)
+            if node is None:
+                return False
+        return node["pages"] == wrapper["pages"] and bool(node["texts"]) and _mark(text) in node["texts"]
+
+    def kept(root: tuple[str, ...], cleared: frozenset[tuple[str, ...]]) -> list[str]:
+        out: list[str] = []
+        for path, text, _ in page:
+            title = not out and path and _tag(path[-1]) == "h1"
+            if (path[: len(root)] == root or title) and not is_boilerplate(path, cleared):
+                if not (content.template and is_template(path, text)):
+                    out.append(text)
+        return out
+
+    root = content.root if any(path[: len(content.root)] == content.root for path, _, _ in page) else ()
+    # A page unlike the others of its host is judged by itself.
+    return "\n\n".join(kept(root, content.cleared) or kept((), find_content(page_wrapper(page)).cleared))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -258,7 +347,7 @@ def extract_text(df: DataFrame, html: str = "html", url: str = "url", key: str =
     wrappers = infer_wrappers(rows.select("host", "html"))
 
     def run(batches):
-        known: dict[str, dict] = {}
+        known: dict[str, tuple[dict, Content]] = {}
         for batch in batches:
             for some in steps(batch, "html"):
                 texts = []
@@ -267,8 +356,9 @@ def extract_text(df: DataFrame, html: str = "html", url: str = "url", key: str =
                     if wrapper not in known:
                         if len(known) > 1000:
                             known.clear()
-                        known[wrapper] = json.loads(wrapper)
-                    texts.append(main_text(blocks(html), known[wrapper]))
+                        found = json.loads(wrapper)
+                        known[wrapper] = found, find_content(found)
+                    texts.append(main_text(blocks(html), *known[wrapper]))
                 yield pa.RecordBatch.from_arrays([some["key"], some["url"], pa.array(texts, pa.string())], names=["key", "url", "text"])
 
     kind = df.schema[key].dataType.simpleString()

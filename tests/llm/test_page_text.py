@@ -47,3 +47,42 @@ def test_wrapper_is_an_expression_without_alternatives():
     for html in ("<div>Menu</div><ul><li>a<li>b</ul>", "<div>Menu</div><ul><li>c</ul><p>note</p>"):
         page_text.align(wrapper, page_text.page_wrapper(page_text.blocks(html)))
     assert page_text.expression(wrapper) == "<div>Menu</div><ul>(<li>#</li>)+</ul>(<p>note</p>)?"
+
+
+def texts(pages):
+    """The texts of one host's pages."""
+    wrapper = page_text.new_wrapper()
+    for html in pages:
+        page_text.align(wrapper, page_text.page_wrapper(page_text.blocks(html)))
+    content = page_text.find_content(wrapper)
+    return [page_text.main_text(page_text.blocks(html), wrapper, content) for html in pages]
+
+
+def story(i):
+    return [f"Story {i} begins with a first sentence of some length.", f"It goes on for a while, and ends after {i} days."]
+
+
+def paragraphs(lines):
+    return "".join(f"<p>{line}</p>" for line in lines)
+
+
+def test_the_wrapper_chooses_between_articles_and_other_elements():
+    # Made-up pages whose article elements are comments, teasers or the text itself.
+    comments = lambda i: "".join(f"<article><p>Nice {i} {k}</p></article>" for k in range(2))
+    for around in ("<section id=comments>%s</section>", "<div class=sidebar>%s</div>", "<div class=x>%s</div>"):
+        pages = [f"<body><h1>Title {i}</h1><div class=post>{paragraphs(story(i))}</div>{around % comments(i)}" for i in range(8)]
+        want = ["\n\n".join([f"Title {i}", *story(i)]) for i in range(8)]
+        assert texts(pages) == want
+        assert texts(pages[:1]) == want[:1]
+    pages = [f"<body><div>By writer {i}, who lives in town {i}</div><article>{paragraphs(story(i))}</article>" for i in range(8)]
+    assert texts(pages) == ["\n\n".join(story(i)) for i in range(8)]
+    pages = [f"<body><div>{''.join(f'<article>{paragraphs(story(i + k))}</article>' for k in range(3))}</div>" for i in range(8)]
+    assert texts(pages) == ["\n\n".join(line for k in range(3) for line in story(i + k)) for i in range(8)]
+
+
+def test_template_text_inside_an_article_goes():
+    notice = "All stories on this site are made up, and any likeness to real persons is by chance."
+    pages = [f"<body><article>{paragraphs([story(i)[0], notice, story(i)[1]])}</article>" for i in range(8)]
+    assert texts(pages) == ["\n\n".join(story(i)) for i in range(8)]
+    # Copies of one page don't tell what is template.
+    assert texts(pages[:1] * 8) == ["\n\n".join([story(0)[0], notice, story(0)[1]])] * 8
