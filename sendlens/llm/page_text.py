@@ -44,7 +44,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements of running text; a title (h1) may stand apart from it.
 PROSE = frozenset("h2 h3 h4 h5 h6 p pre ul ol dl li dt dd blockquote table figure".split())
 # Elements whose content is not text of the page, up to their end tag.
-HIDDEN = "head|script|style|noscript|template|textarea|svg|iframe|object|select|math"
+HIDDEN = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
+    for tag in "title script style noscript template textarea svg iframe object select math".split()
+}
 CLOSED_BY = {"li": "ul ol menu dir", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
 BOILERPLATE_TAGS = frozenset("aside button dialog fieldset footer form menu nav select".split())
@@ -60,11 +63,18 @@ LAYOUT_SHARE = 0.95
 # These can also be the head of the article itself, and count only outside it.
 OUTER_WORDS = frozenset("banner header masthead topbar".split())
 
+# An unquoted value may end in "/"; any other "/" before ">" closes the element at once.
 _TOKEN = re.compile(
-    rf"<!--.*?-->|<(?P<hidden>{HIDDEN})\b(?>[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?</(?P=hidden)\s*>"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?>[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?-->|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"
+    r"(?P<attributes>(?>[^>\"'=/]+|/(?!>)|=\s*[^\s\"'>]+|=|\"[^\"]*\"|'[^']*')*+)(?P<empty>/?)>|<[!?/][^>]*>",
     re.S | re.I,
 )
+# Elements that cannot stand in a drawing or formula, and so end one that lacks its end tag.
+_AFTER_DRAWING = re.compile(r"<(?:body|div|p|h[1-6]|ul|ol|dl|table|pre|blockquote)\b", re.I)
+# Class names that tell a state or a topic, not what the element is: "no-sidebar", "comments-open".
+_STATES = re.compile(
+    r"(?<![\w-])(?:(?:no|not|has|with|without|tag|category)[-_][\w-]+|[\w-]+[-_](?:open|closed|enabled|disabled|on|off))(?![\w-])", re.I
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 
@@ -90,19 +100,44 @@ def blocks(html: str) -> list[Block]:
         at = len(tags) - 1 - tags[::-1].index(wanted)
         del tags[at:], path[at:], numbers[at:]
 
+    def end_of(tag: str, start: int) -> int | None:
+        """Where the hidden element that begins before ``start`` ends, if it does."""
+        end = None if tag in endless else HIDDEN[tag].search(html, start)
+        if end is None:
+            endless.add(tag)
+            return None
+        if tag in ("svg", "math"):
+            after = _AFTER_DRAWING.search(html, start, end.start())
+            if after and not re.search("<(?:foreignobject|desc|title|annotation-xml)", html[start : after.start()], re.I):
+                return after.start()
+        return end.end()
+
+    endless: set[str] = set()
     last = 0
-    for token in _TOKEN.finditer(html):
-        held.append(html[last : token.start()])
+    muted = False  # after a hidden element without an end tag, up to the next block
+    while token := _TOKEN.search(html, last):
+        if not muted:
+            held.append(html[last : token.start()])
         last = token.end()
         tag = (token["tag"] or "").lower()
         if tag == "br":
             held.append(" ")
-        if tag in HIDDEN.split("|") and not token["end"]:
-            last = len(html)  # an element without text that never ends
-            break
+        if tag in HIDDEN:
+            if token["end"] or token["empty"]:
+                continue
+            end = end_of(tag, last)
+            if end is None and tag in ("script", "style"):
+                last = len(html)  # nothing but an end tag ends these
+                break
+            muted |= end is None
+            last = end or last
+            continue
+        if tag == "option" and muted:
+            continue
         if tag not in BLOCKS:
             continue
         flush()
+        muted = False
         if token["end"]:
             if tag in tags:
                 close(tag)
@@ -117,12 +152,13 @@ def blocks(html: str) -> list[Block]:
                 close(open_one)
         if tag == "hr":
             continue
-        names = " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"]))
+        names = _STATES.sub(" ", " ".join(a or b or c for a, b, c in _NAMES.findall(token["attributes"])))
         words = sorted(set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())))
         tags.append(tag)
         path.append(".".join([tag, *words]) if tag != "body" else tag)
         numbers.append(token.start())
-    held.append(html[last:])
+    if not muted:
+        held.append(html[last:])
     flush()
     return out
 
@@ -240,17 +276,26 @@ def find_content(wrapper: dict) -> Content:
                 total += size(inner, (*path, s), own) * (0.5 if _tag(s) == "article" and inner["repeated"] else 1)
         return total
 
-    def clear(node: dict, path: tuple[str, ...], own) -> bool:
-        """Clear an element beside which next to nothing differs; its names tell of the layout."""
-        rest, found = size(node, path, own), {}
+    def held(node: dict, path: tuple[str, ...], own) -> float:
+        """As ``size``, but whatever the names of the elements within say."""
+        return own(node) + sum(held(n, (*path, s), own) for s, n in node["inner"].items() if _tag(s) not in SURE_TAGS)
+
+    def named(node: dict, path: tuple[str, ...], own) -> dict[tuple[str, ...], float]:
+        """The outermost elements that only their names or a form mark as boilerplate, with their text."""
+        found = {}
         for s, inner in node["inner"].items():
             here = (*path, s)
-            if _tag(s) not in SURE_TAGS and is_boilerplate(here, cleared) and _has_prose(inner):
-                cleared.add(here)
-                found[here] = size(inner, here, own)
-                cleared.remove(here)
+            if not is_boilerplate(here, cleared):
+                found |= named(inner, here, own)
+            elif _tag(s) not in SURE_TAGS and _has_prose(inner):
+                found[here] = held(inner, here, own)
+        return found
+
+    def clear(node: dict, path: tuple[str, ...], own) -> bool:
+        """Clear an element beside which next to nothing differs; its names tell of the layout."""
+        found = named(node, path, own)
         best = max(found, key=lambda p: (found[p], p), default=None)
-        if best is None or found[best] <= LAYOUT_SHARE * (rest + found[best]):
+        if best is None or found[best] <= LAYOUT_SHARE * (size(node, path, own) + found[best]):
             return False
         cleared.add(best)
         return True

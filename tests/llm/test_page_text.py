@@ -86,3 +86,33 @@ def test_template_text_inside_an_article_goes():
     assert texts(pages) == ["\n\n".join(story(i)) for i in range(8)]
     # Copies of one page don't tell what is template.
     assert texts(pages[:1] * 8) == ["\n\n".join([story(0)[0], notice, story(0)[1]])] * 8
+
+
+def test_elements_without_an_end_tag_hide_only_themselves():
+    # Made-up pages with omitted, missing and self-closed tags.
+    lines = story(1)
+    text, want = paragraphs(lines), "\n\n".join(lines)
+    for html in (
+        f"<html><head><title>T</title><meta charset=utf-8><body>{text}",
+        f"<title>T</title><style>p{{}}</style>{text}",
+        f"<head><title>never closed<body>{text}",
+        f"<body><svg viewBox='0 0 1 1'/>{text}<svg><text>x</text></svg>",
+        f"<body><svg><path d=''>{text}<svg><text>x</text></svg>",
+        f"<body><script src='a.js'/>{text}",
+        f"<body><iframe src=/a/>hidden</iframe>{text}",
+        f"<body><select><option>one<option>two{text}",
+        f"<body><object data=x>{text}",
+    ):
+        assert texts([html]) == [want], html
+
+
+def test_names_of_the_layout_do_not_discard_the_article():
+    menu = "<nav><a href=/>Home</a></nav>"
+    for start in (
+        "<div class='wrap no-sidebar'>", "<article class='post comments-open tag-social'>", "<form action=/page>", "<div class=sidebar-layout>",
+        "<form><div class=with_nav><div id=comment-page>",
+    ):
+        pages = [f"<body>{start}{menu}{paragraphs(story(i))}<div class=comments><p>Nice {i}</p></div>" for i in range(8)]
+        want = ["\n\n".join(story(i)) for i in range(8)]
+        assert texts(pages) == want, start
+        assert texts(pages[:1]) == want[:1], start
