@@ -8,8 +8,11 @@ of a batch.  The work is a few machine operations a character, whatever the numb
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +29,46 @@ SITE_RULES = {
     "com/de/": BLOCK,
 }
 
-# Globs for URLs that no site rule covers: hosts that sell or track rather than inform.
-# "*" stands for any characters but "/", "**" for any characters.
-BLOCKED_GLOBS = (
-    "*casino*/**",
-    "*free-bets*/**",
-    "*cheap-pills*/**",
-    "*adult*/**",
-    "*spam*/**",
-    "*ads-track*/**",
+# Words that mark a host as junk where they are a whole part of its name, between dots, hyphens
+# and the ends.  Within longer words many of them are harmless ("specialist", "adulthood").
+JUNK_WORDS = (
+    # gambling
+    "bet bets bookie bookies bingo lotto slot slots baccarat craps "
+    # pornography and escorts
+    "adult adults sex sexy xxx porn nude nudes milf hentai erotic erotica escort escorts camgirl camgirls webcams hookup hookups "
+    # medicines sold without a prescription
+    "pills pill cialis levitra sildenafil tadalafil xanax valium tramadol ambien phentermine oxycontin steroids "
+    # advertising and tracking
+    "ad ads adv advert adverts adserver adservers adservice adsystem adclick adtrack adtracker popads popunder "
+    "banners beacon beacons tracking clicktrack clicktracker trackers retargeting telemetry "
+    # spam
+    "spam spammer spammers warez"
+).split()
+
+# Globs for hosts with such names in any place.
+JUNK_NAMES = (
+    "*casino*", "*gambling*", "*poker*", "*roulette*", "*blackjack*", "*jackpot*", "*betting*", "*sportsbet*", "*sportsbook*", "*bet365*",
+    "*freebet*", "*freespins*", "*free-spins*", "*onlineslots*",
+    "*porn.*", "*porn-*", "*porno*", "*pornhub*", "*porntube*", "*pornstar*", "*pornvid*", "*xvideo*", "*xxxvid*", "*sexcam*", "*livesex*",
+    "*freesex*", "*sexchat*", "*adultdating*", "*adultvideo*",
+    "*viagra*", "*cheap*pill*", "*cheap*med*", "*cheap*pharm*", "*discount*pharm*", "*canad*pharm*", "*online*pharm*", "*pharm*online*",
+    "*buy*pills*", "*dietpill*", "*-rx.*", "*rxpharm*",
+    "*doubleclick*", "*googlesyndication*", "*adserver*", "*adservice*", "*pixel-track*", "*track-pixel*", "*trackingpixel*", "*click-track*",
+    "*web-track*", "*linkfarm*", "*link-farm*",
 )
 
 
+def word_globs(words: Iterable[str]) -> list[str]:
+    """Globs for hosts that have one of ``words`` between dots, hyphens and the ends."""
+    return [f"{before}{word}{after}" for word in words for before in ("", "*.", "*-") for after in ("", ".*", "-*")]
+
+
+# Globs for what no site rule covers: hosts that sell or track rather than inform.  One without
+# "/" is matched with the host alone, any other with host and path.  "*" stands for any
+# characters but "/", "**" for any characters.
+BLOCKED_GLOBS = (*word_globs(JUNK_WORDS), *JUNK_NAMES)
+
+
 class GlobAutomaton:
     """Bit-parallel matching of many glob patterns against whole strings."""
 
@@ -120,12 +151,22 @@ def judge_urls(
     else "allow"; so a null or malformed URL is allowed.  Repeated rows each give a row.
     """
     names = sorted(rules, key=lambda r: (-len(r), rules[r] != BLOCK, r))
-    patterns = [p for r in names for p in (f"{r}**", f"*.{r}**")] + list(blocked)
+    patterns = [p for r in names for p in (f"{r}**", f"*.{r}**")] + [g for g in blocked if "/" in g]
+    host_patterns = [g for g in blocked if "/" not in g]
+
+    def junk_hosts(hosts: pa.Array) -> np.ndarray:
+        """Whether each host matches a glob; every different host is looked at once."""
+        # Neither a user's name nor a port is part of the host's name.
+        coded = pc.replace_substring_regex(hosts, r"^.*@|\.?(:[0-9]*)?$", "").dictionary_encode()
+        found = GlobAutomaton(host_patterns).match(coded.dictionary.cast(pa.binary()).to_pylist()).any(axis=1)
+        return found[coded.indices.to_numpy()]
 
     def run(part: pa.RecordBatch) -> dict:
         strings = [a + b for a, b in zip(part["host"].cast(pa.binary()).to_pylist(), part["path"].cast(pa.binary()).to_pylist())]
         fits = GlobAutomaton(patterns).match(strings)
         general = fits[:, 2 * len(names) :].any(axis=1)
+        if host_patterns:
+            general |= junk_hosts(part["host"])
         by_rule = fits[:, : 2 * len(names)].reshape(len(strings), len(names), 2).any(axis=2)
         first = np.where(by_rule.any(axis=1), by_rule.argmax(axis=1), -1).tolist() if names else [-1] * len(strings)
         return {

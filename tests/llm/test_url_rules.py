@@ -46,3 +46,22 @@ def test_verdicts(spark):
     want = [(i, *v) for i, v in enumerate(cases.values())]
     assert got == sorted(want + want[:1])
     assert url_rules.judge_urls(df.limit(0)).collect() == []
+
+
+def test_junk_hosts_are_known_by_their_names(spark):
+    # Made-up hosts.
+    junk = (
+        "http://casino-win.example.net", "http://casino-win.example.net?x=1", "http://CASINO-win.example.net#a", "http://me@lucky-poker.example.net:80",
+        "http://bets.example.net/a", "http://x.bet", "http://www.red-porn.example.net", "http://videos.xxx/1", "http://online-pharmacy.example.net/",
+        "http://buy-cialis.example.net", "http://ads.example.net/a.gif", "http://tracking.example.net?id=1",
+    )
+    fine = (
+        "http://specialist.example.net/", "http://alphabet.example.net", "http://adulthood.example.net/a", "http://popcorn.example.net/casino/",
+        "http://essex.example.net/", "http://example.net?u=http://casino.example.net", "http://casino@example.net/", "http://uploads.example.net/",
+    )
+    df = spark.createDataFrame(list(enumerate(junk + fine)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge_urls(df).collect()}
+    assert got == {i: "block" if i < len(junk) else "allow" for i in range(len(junk + fine))}
+    # A glob with a path still counts.
+    got = url_rules.judge_urls(df, blocked=("*/casino/**",)).filter("verdict = 'block'").collect()
+    assert [r.path for r in got] == ["/casino/"]
