@@ -1,10 +1,9 @@
-"""Remove passages of words that are found elsewhere in the corpus: seed and extend.
+"""Remove passages of words that are found elsewhere in the corpus.
 
-Texts are joined on their anchors, the seeds.  Every seed that is found elsewhere is extended
-both ways, word by word, to all runs of the threshold length around it.  Runs that agree with
-another one are repeats, and overlapping repeats join to maximal ones.  Occurrences are
-compared by the hashes of their extensions, which Spark counts before it shuffles them, so a
-passage that thousands of documents share costs no more than its own length in each.
+Only windows of the threshold length whose anchor is found elsewhere are looked at.  They are
+compared by their hashes, which Spark counts before it shuffles them; windows that are found
+twice or more are repeats, and overlapping ones join to maximal repeats.  No two documents are
+paired, so a passage that thousands share costs no more than its own length in each.
 """
 
 from __future__ import annotations
