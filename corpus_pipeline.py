@@ -4,8 +4,8 @@ Each stage takes (spark, docs, folder) and returns a DataFrame, which is written
 and read again as the next stage's documents.  ``folder`` holds the table of quality labels.
 All stages but the last return the columns of their input.
 
-A verdict belongs to a document's id.  Where several texts share an id, they go only if all of
-them are rejected; documents without an id are never rejected.
+A verdict belongs to a row, whatever its id: the filters number the rows of their input, and
+exactly the rejected ones go.
 """
 
 from __future__ import annotations
@@ -19,26 +19,40 @@ from sendlens.operators.joins import bounded_broadcast
 from sendlens.session import run_folder
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame, good: F.Column) -> DataFrame:
-    rejected = verdicts.groupBy("doc_id").agg(F.bool_or(good).alias("good")).filter("not good").select("doc_id")
-    return docs.join(bounded_broadcast(rejected), "doc_id", "left_anti").select(*docs.columns)
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row; stored, so that every later read finds the same ones."""
+    stored = run_folder(spark, "corpus/numbered")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(stored)
+    return spark.read.parquet(stored)
+
+
+def _without_rejected(numbered: DataFrame, verdicts: DataFrame, good: F.Column) -> DataFrame:
+    rejected = verdicts.filter(~good).select(ROW)
+    return numbered.join(bounded_broadcast(rejected), ROW, "left_anti").drop(ROW)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are too short, repeat themselves or are out of line with their kind."""
-    return _without_rejected(docs, quality_rules.apply_rules(docs), F.col("kept"))
+    rows = _numbered(spark, docs)
+    return _without_rejected(rows, quality_rules.apply_rules(rows, key=ROW), F.col("kept"))
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the labelled ones tell to be of low quality."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    scores = quality_classifier.score_documents(docs, labels, label_fold() != 0)
-    return _without_rejected(docs, scores, F.col("score") >= GOOD_SCORE)
+    rows = _numbered(spark, docs)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").filter(label_fold() != 0)
+    of_rows = rows.select(ROW, "doc_id").join(labels.select("doc_id", "quality"), "doc_id").select(ROW, "quality")
+    scores = quality_classifier.score_documents(rows, of_rows, F.lit(True), key=ROW)
+    return _without_rejected(rows, scores, F.col("score") >= GOOD_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, and one of rows that are repeated."""
-    return _without_rejected(docs, near_duplicates.find_components(docs), F.col("kept")).dropDuplicates()
+    rows = _numbered(spark, docs)
+    return _without_rejected(rows, near_duplicates.find_components(rows, key=ROW), F.col("kept")).dropDuplicates()
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
