@@ -40,7 +40,7 @@ JUNK_WORDS = (
     "pills pill cialis levitra sildenafil tadalafil xanax valium tramadol ambien phentermine oxycontin steroids "
     # advertising and tracking
     "ad ads adv advert adverts adserver adservers adservice adsystem adclick adtrack adtracker popads popunder "
-    "banners beacon beacons tracking clicktrack clicktracker trackers retargeting telemetry "
+    "banners tracking clicktrack clicktracker trackers retargeting telemetry "
     # spam
     "spam spammer spammers warez"
 ).split()
@@ -51,8 +51,8 @@ JUNK_NAMES = (
     "*freebet*", "*freespins*", "*free-spins*", "*onlineslots*",
     "*porn.*", "*porn-*", "*porno*", "*pornhub*", "*porntube*", "*pornstar*", "*pornvid*", "*xvideo*", "*xxxvid*", "*sexcam*", "*livesex*",
     "*freesex*", "*sexchat*", "*adultdating*", "*adultvideo*",
-    "*viagra*", "*cheap*pill*", "*cheap*med*", "*cheap*pharm*", "*discount*pharm*", "*canad*pharm*", "*online*pharm*", "*pharm*online*",
-    "*buy*pills*", "*dietpill*", "*-rx.*", "*rxpharm*",
+    "*viagra*", "*cheap*pill*", "*cheapmeds*", "*cheap-meds*", "*cheap*pharm*", "*discount*pharm*", "*canad*pharm*",
+    "*online*pharm*", "*pharm*online*", "*buy*pills*", "*dietpill*", "*-rx.*", "*rxpharm*",
     "*doubleclick*", "*googlesyndication*", "*adserver*", "*adservice*", "*pixel-track*", "*track-pixel*", "*trackingpixel*", "*click-track*",
     "*web-track*", "*linkfarm*", "*link-farm*",
 )
