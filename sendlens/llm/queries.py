@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
+from . import byte_bpe, importance_resampling, near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +107,8 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = page_text.extract_text(_table(spark, folder, "pages"))
     return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
+    return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
