@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, importance_resampling, near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
+from . import byte_bpe, importance_resampling, jaccard_join, near_duplicates, packing, page_text, quality_classifier, quality_rules, repeated_bytes, repeated_words, top_k, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,3 +112,8 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def draw_benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's likeness to the benchmark texts, and the quarter drawn by it."""
     return importance_resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents linked by shingles of five words: each one's component and number of links."""
+    return jaccard_join.join_similar(_table(spark, folder, "documents"))
