@@ -61,6 +61,7 @@ def send_states(
     carry: tuple[str, ...] = (),
     sync_time: dt.datetime | None = None,
     taxonomy: Taxonomy = DEFAULT_TAXONOMY,
+    first_reply: bool = False,
 ) -> DataFrame:
     """Each send's latest state, reduced to what the cube and the reconciliation need.
 
@@ -81,7 +82,7 @@ def send_states(
         classify.is_true(F.col("send_status") == F.lit("sent")).alias("_sent"),
         classify.is_true(F.col("is_warmup") | F.col("is_internal_test")).alias("_warmup_or_test"),
     ]
-    return latest_state(log, columns, sync_time)
+    return latest_state(log, columns, sync_time, first_reply)
 
 
 def eligible_states(
@@ -124,19 +125,20 @@ def enriched_sends(
     active_only: bool = False,
     carry_campaign: bool = True,
     current: bool = False,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Eligible sends at send grain with all six cube dimensions attached.
 
     Inner joins on lead_id and sender_account_id drop sends whose id is NULL or matches
-    nothing; each remaining send appears once.
+    nothing; each remaining send appears once.  ``also`` names further columns to keep.
     """
-    carry = ("campaign_id",) if carry_campaign else ()
+    carry = (*(("campaign_id",) if carry_campaign else ()), *also)
     states = eligible_states(sends, carry, sync_time, taxonomy, current)
     joined = states.join(cube_lead_columns(leads, taxonomy), "lead_id").join(
         bounded_broadcast(sender_dimension(accounts, active_only)), "sender_account_id"
     )
     columns = [c for c in ENRICHED_COLUMNS if carry_campaign or c != "campaign_id"]
-    return joined.withColumn("send_week", classify.send_week()).select(*columns)
+    return joined.withColumn("send_week", classify.send_week()).select(*columns, *also)
 
 
 def _reference_sql():

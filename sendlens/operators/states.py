@@ -50,9 +50,13 @@ def latest_state(
     log: DataFrame,
     columns: Sequence[ColumnSpec] | None = None,
     sync_time: dt.datetime | None = None,
+    first_reply: bool = False,
 ) -> DataFrame:
     """One row per ``send_id``: the carried columns of its latest synced row.
 
+    ``first_reply`` adds ``first_reply_at``, the earliest sync time at which the log showed a
+    human reply to the send; it needs ``has_human_reply`` among the columns.
+
     ``columns`` lists what to carry (names or aliased expressions of the log's columns);
     the default carries every column including ``synced_at``.  Deriving short columns
     here (a recipient class instead of a 200-character address) shrinks the shuffle.
@@ -66,11 +70,10 @@ def latest_state(
         "send_id", *[_named(c) for c in specs], F.col("synced_at").alias("_sync_order")
     )
     carried = projected.columns[1:-1]
-    return (
-        projected.groupBy("send_id")
-        .agg(F.max_by(F.struct(*carried), F.col("_sync_order")).alias("_state"))
-        .select("send_id", "_state.*")
-    )
+    found = [F.max_by(F.struct(*carried), F.col("_sync_order")).alias("_state")]
+    if first_reply:
+        found.append(F.min(F.when(F.col("has_human_reply"), F.col("_sync_order"))).alias("first_reply_at"))
+    return projected.groupBy("send_id").agg(*found).select("send_id", "_state.*", *["first_reply_at"] * first_reply)
 
 
 def current_sends(log: DataFrame, sync_time: dt.datetime | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from ..sources import sinks
 from ..sources.stores import CurrentSendStore
 from ..sources.tables import SEND_LOG_TABLE, read_sends, read_source_tables, table_path
 from ..streaming import streams
-from . import accounting, adhoc, analyses, approx, checks, history, model, monitoring, report, sendgrain
+from . import accounting, adhoc, analyses, approx, checks, forecast, history, lead_sources, migration, model, monitoring, report, sendgrain, shared_cube
 from .refresh import CubeStore
 
 
@@ -325,6 +325,27 @@ def approx_cell_hrr_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_cell_hrr_quantiles(_cube(spark, folder))
 
 
+def reply_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return forecast.reply_rate_forecast(t.sends, t.leads, t.accounts)
+
+
+# ---------------------------------------------------------------- lead sources and platforms
+
+
+def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lead_sources.source_overlap(t.sends, t.leads, t.accounts)
+
+
+def source_drag(spark: SparkSession, folder: str) -> DataFrame:
+    return lead_sources.source_drag(_cube(spark, folder))
+
+
+def sender_migration_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return migration.sender_migration_impact(_cube(spark, folder))
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -370,6 +391,12 @@ def export_cube(spark: SparkSession, folder: str, target: str | None = None) ->
     return sinks.export_cube(_cube(spark, folder), target or run_folder(spark, "export_cube"))
 
 
+def shared_cube_view(spark: SparkSession, folder: str, name: str = shared_cube.SHARED_CUBE) -> DataFrame:
+    """Publish the folder's cube for all sessions; returns it as another session reads it."""
+    shared_cube.publish_shared_cube(spark, folder, name)
+    return shared_cube.read_shared_cube(spark, name)
+
+
 def ad_hoc_cube_sql(spark: SparkSession, folder: str) -> DataFrame:
     """An analyst query over the published cube with bound parameters."""
     return adhoc.weekly_platform_hrr(spark, _cube(spark, folder))

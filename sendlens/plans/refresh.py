@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..operators.cube import build_cube
-from ..sources.schemas import CUBE_SCHEMA, SEND_LOG_SCHEMA
-from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable, path_exists
+from ..session import materialize
+from ..sources.deliveries import Deliveries
+from ..sources.paths import path_exists
+from ..sources.schemas import CUBE_SCHEMA
+from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable
 
 
 class CubeStore:
@@ -29,7 +32,7 @@ class CubeStore:
         self.current = CurrentSendStore(spark, f"{self.root}/current", buckets)
         self.cube = WeekTable(spark, f"{self.root}/cube", CUBE_SCHEMA)
         self.watermark_path = f"{self.root}/meta/watermark"
-        self.files_path = f"{self.root}/meta/files"
+        self.deliveries = Deliveries(spark, f"{self.root}/meta/files")
 
     def watermark(self) -> dt.datetime | None:
         """The greatest sync time merged so far; a record for operators, not a filter."""
@@ -68,11 +71,9 @@ class CubeStore:
     def refresh_from_files(
         self, location: str, leads: DataFrame, accounts: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY
     ) -> DataFrame:
-        """Refresh with those files of a growing log that no earlier refresh has read."""
-        files = self.spark.read.schema(SEND_LOG_SCHEMA).parquet(location).inputFiles()
-        known = self.spark.read.parquet(self.files_path) if path_exists(self.spark, self.files_path) else None
-        new = sorted(set(files) - ({r.file for r in known.collect()} if known else set()))
-        if new:
-            self.refresh(self.spark.read.schema(SEND_LOG_SCHEMA).parquet(*new), leads, accounts, taxonomy)
-            self.spark.createDataFrame([(f,) for f in new], "file string").coalesce(1).write.mode("append").parquet(self.files_path)
+        """Refresh with those files of a growing log that are new or have changed since the last refresh."""
+        unread = materialize(self.deliveries.unread(location))
+        if not unread.isEmpty():
+            self.refresh(self.deliveries.read(location, unread), leads, accounts, taxonomy)
+            self.deliveries.record(unread)
         return self.read()

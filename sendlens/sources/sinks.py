@@ -1,16 +1,19 @@
 """Writing results: the cube as a week-partitioned table or export, and a stable SQL name.
 
-``export_cube`` replaces a previous export in place.  It uses dynamic partition overwrite:
-Spark writes every week to a staging area and swaps each week's folder in at job commit,
-so a failed run leaves the previous export intact and readers never see a half-written
-week.  Weeks that the new cube no longer has are then overwritten with an empty file, so
-the export holds exactly the new rows.
+``export_cube`` writes a complete new version beside the target and then puts it in the
+target's place with two renames.  A run that stops at any point leaves a complete export:
+``read_export`` finds it even if the stop fell between the renames.  The replaced version stays
+beside the target under a name with ``.replaced-``, as a way back, until someone removes it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+
+from .paths import path_exists, paths_like, rename
 from .schemas import CUBE_SCHEMA
 from .stores import WeekTable
 
@@ -48,16 +51,21 @@ def store_table(df: DataFrame, path: str) -> DataFrame:
 
 def export_cube(cube: DataFrame, target: str) -> DataFrame:
     """Write the cube as Parquet under ``target``, one folder per send_week; returns it read back."""
-    table = WeekTable(cube.sparkSession, target, CUBE_SCHEMA)
-    previous = set()
-    if table.exists():
-        previous = {r.send_week for r in table.read().select("send_week").distinct().collect()}
-    if not previous:
-        table.write_all(cube)
-    else:
-        weeks = {r.send_week for r in cube.select("send_week").distinct().collect()}
-        table.replace_weeks(cube, weeks | previous)
-    return table.read()
+    spark, target = cube.sparkSession, target.rstrip("/")
+    version = f"{target}.new-{uuid.uuid4().hex}"
+    WeekTable(spark, version, CUBE_SCHEMA).write_all(cube)
+    if path_exists(spark, target):
+        rename(spark, target, f"{target}.replaced-{time.time_ns()}")
+    rename(spark, version, target)
+    return read_export(spark, target)
+
+
+def read_export(spark: SparkSession, target: str) -> DataFrame:
+    """The export at ``target``, or the last one replaced if a run stopped while switching."""
+    target = target.rstrip("/")
+    if not path_exists(spark, target):
+        target = (paths_like(spark, f"{target}.replaced-*") or [target])[-1]
+    return WeekTable(spark, target, CUBE_SCHEMA).read()
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

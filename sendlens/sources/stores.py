@@ -32,13 +32,15 @@ import hashlib
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.classify import send_week
 from ..operators.states import latest_state
 from ..session import materialize
+from .deliveries import Deliveries
+from .paths import path_exists, remove_own_folder
 from .schemas import SEND_LOG_COLUMNS, SEND_LOG_SCHEMA
 
 # Hash buckets of send_id within a week.  Size it so that one (week, bucket) partition holds
@@ -51,29 +53,19 @@ def _with_fields(schema: T.StructType, *fields: T.StructField) -> T.StructType:
 
 
 def _date_text(value) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a value
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _in_order(weeks: Iterable) -> list:
+    """Distinct weeks; the week of sends without a date, None, comes last."""
+    return sorted(set(weeks), key=lambda week: (week is None, week or dt.date.min))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that this process created in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def _in_weeks(weeks: Iterable) -> Column:
+    known = F.col("send_week").isin([w for w in weeks if w is not None])
+    return known | F.col("send_week").isNull() if None in weeks else known
 
 
 class WeekTable:
@@ -98,14 +90,14 @@ class WeekTable:
 
     def replace_weeks(self, df: DataFrame, weeks: Iterable) -> None:
         """Make the table's rows for ``weeks`` equal ``df`` (rows of other weeks are ignored)."""
-        weeks = sorted({w for w in weeks if w is not None})
+        weeks = _in_order(weeks)
         if not weeks:
             return
         if not self.exists():
-            self.write_all(df.where(F.col("send_week").isin(weeks)))
+            self.write_all(df.where(_in_weeks(weeks)))
             return
         # Computed once: the weeks present and the write below both read this copy.
-        rows = materialize(df.where(F.col("send_week").isin(weeks)))
+        rows = materialize(df.where(_in_weeks(weeks)))
         present = {r.send_week for r in rows.select("send_week").distinct().collect()}
         (
             rows.repartition("send_week")
@@ -140,6 +132,7 @@ class CurrentSendStore:
         self.ledger_path = f"{self.root}/meta/ledger"
         self.intent_path = f"{self.root}/meta/intent"
         self.swap_path = f"{self.root}/meta/swap"
+        self.deliveries = Deliveries(spark, f"{self.root}/meta/files")
 
     # -- reading
 
@@ -158,8 +151,7 @@ class CurrentSendStore:
 
     def read_weeks(self, weeks: Iterable) -> DataFrame:
         """Current sends of the given weeks only (partition pruning on send_week)."""
-        weeks = sorted({w for w in weeks if w is not None})
-        return self.read_all().where(F.col("send_week").isin(weeks)).select(*SEND_LOG_COLUMNS)
+        return self.read_all().where(_in_weeks(set(weeks))).select(*SEND_LOG_COLUMNS)
 
     def merged_batches(self) -> set[str]:
         if not path_exists(self.spark, self.ledger_path):
@@ -199,7 +191,7 @@ class CurrentSendStore:
         new = self.spark.read.schema(STORE_SCHEMA).parquet(staging_new)
         new_parts = {(r.send_week, r.bucket) for r in new.select("send_week", "bucket").distinct().collect()}
         if not new_parts:
-            _remove_own_folder(self.spark, staging_new)
+            remove_own_folder(self.spark, staging_new)
             return []
         buckets = sorted({b for _, b in new_parts})
         old_parts = set()
@@ -209,13 +201,14 @@ class CurrentSendStore:
             old_parts = {(r.send_week, r.bucket) for r in touched.select("send_week", "bucket").distinct().collect()}
         affected = new_parts | old_parts | set(self._intent(batch))
         intent = self.spark.createDataFrame(
-            sorted(affected), T.StructType([T.StructField("send_week", T.DateType()), T.StructField("bucket", T.IntegerType())])
+            list(affected), T.StructType([T.StructField("send_week", T.DateType()), T.StructField("bucket", T.IntegerType())])
         )
         intent.write.mode("overwrite").parquet(self._intent_folder(batch))
-        weeks = sorted({w for w, _ in affected})
+        weeks = _in_order(w for w, _ in affected)
         if self.exists():
-            stored = self.read_all().where(F.col("send_week").isin(weeks) & F.col("bucket").isin(sorted({b for _, b in affected})))
-            stored = stored.join(F.broadcast(intent), ["send_week", "bucket"], "left_semi")
+            stored = self.read_all().where(_in_weeks(weeks) & F.col("bucket").isin(sorted({b for _, b in affected})))
+            touched = F.broadcast(intent.toDF("week", "part"))
+            stored = stored.join(touched, F.col("send_week").eqNullSafe(F.col("week")) & (F.col("bucket") == F.col("part")), "left_semi")
             combined = stored.select(*SEND_LOG_COLUMNS).unionByName(new.select(*SEND_LOG_COLUMNS))
         else:
             combined = new.select(*SEND_LOG_COLUMNS)
@@ -228,9 +221,9 @@ class CurrentSendStore:
         self.spark.createDataFrame([(batch, dt.datetime.now())], "batch string, merged_at timestamp").write.mode(
             "append"
         ).parquet(self.ledger_path)
-        _remove_own_folder(self.spark, self.swap_path)
-        _remove_own_folder(self.spark, staging)
-        _remove_own_folder(self.spark, staging_new)
+        remove_own_folder(self.spark, self.swap_path)
+        remove_own_folder(self.spark, staging)
+        remove_own_folder(self.spark, staging_new)
         return weeks
 
     def _finish_interrupted_swap(self) -> None:
@@ -240,7 +233,7 @@ class CurrentSendStore:
         rows = self.spark.read.parquet(self.swap_path).collect()
         if rows and path_exists(self.spark, rows[0].staging):
             self._swap_in(rows[0].staging, {(r.send_week, r.bucket) for r in rows})
-        _remove_own_folder(self.spark, self.swap_path)
+        remove_own_folder(self.spark, self.swap_path)
 
     def _swap_in(self, staging: str, affected: set[tuple]) -> None:
         """Make the ``affected`` partitions equal the rows staged for them."""
@@ -255,18 +248,21 @@ class CurrentSendStore:
             .parquet(self.data)
         )
         content = T.StructType([f for f in STORE_SCHEMA.fields if f.name not in ("send_week", "bucket")])
-        for week, bucket in sorted(affected - present):
+        for week, bucket in affected - present:
             self.spark.createDataFrame([], content).write.mode("overwrite").parquet(
                 f"{self.data}/send_week={_date_text(week)}/bucket={bucket}"
             )
 
     def merge_locations(self, locations: Iterable[str]) -> list:
-        """Merge sync batches stored as files or folders, in order, skipping merged ones."""
-        done = self.merged_batches()
+        """Merge the log at each location, a file or a folder, in order; returns the touched weeks.
+
+        Files that were merged before are skipped unless they have changed since.  A run that
+        is stopped before it has recorded its files merges them again, which changes nothing.
+        """
         weeks: set = set()
         for location in locations:
-            if location in done:
-                continue
-            rows = self.spark.read.schema(SEND_LOG_SCHEMA).parquet(location)
-            weeks.update(self.merge(rows, batch=location))
-        return sorted(weeks)
+            unread = materialize(self.deliveries.unread(location))
+            if not unread.isEmpty():
+                weeks.update(self.merge(self.deliveries.read(location, unread)))
+                self.deliveries.record(unread)
+        return _in_order(weeks)

@@ -26,8 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import DEFAULT_TAXONOMY, Taxonomy
 from ..functions import classify
 from ..operators.cube import build_cube
+from ..sources.paths import is_folder, path_exists
 from ..sources.schemas import CUBE_SCHEMA, SEND_LOG_SCHEMA
-from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable, is_folder, path_exists
+from ..sources.stores import DEFAULT_BUCKETS, CurrentSendStore, WeekTable
 
 DAILY_SCHEMA = T.StructType(
     [

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import adhoc, analyses, checks, history, jobs, monitoring, report, sendgrain
+from sendlens.plans import adhoc, analyses, checks, forecast, history, jobs, lead_sources, migration, monitoring, report, sendgrain
 from sendlens.streaming import streams
 
 from .conftest import assert_same_rows, tables_dir
@@ -63,6 +63,11 @@ CASES.update(
         "cube_as_of_sync": (jobs.cube_as_of_sync, history.CUBE_AS_OF_SYNC_SQL),
         "late_data_restatement": (jobs.late_data_restatement, history.LATE_DATA_RESTATEMENT_SQL),
         "export_cube": (jobs.export_cube, cube.CUBE_SQL),
+        "shared_cube_view": (jobs.shared_cube_view, cube.CUBE_SQL),
+        "reply_rate_forecast": (jobs.reply_rate_forecast, forecast.REPLY_RATE_FORECAST_SQL),
+        "source_overlap": (jobs.source_overlap, lead_sources.SOURCE_OVERLAP_SQL),
+        "source_drag": (jobs.source_drag, lead_sources.SOURCE_DRAG_SQL),
+        "sender_migration_impact": (jobs.sender_migration_impact, migration.SENDER_MIGRATION_IMPACT_SQL),
         "ad_hoc_cube_sql": (jobs.ad_hoc_cube_sql, adhoc.WEEKLY_PLATFORM_HRR_REFERENCE_SQL),
         "stream_current_sends": (jobs.stream_current_sends, states.CURRENT_SENDS_SQL),
         "stream_cube": (jobs.stream_cube, cube.CUBE_SQL),
