@@ -4,8 +4,8 @@ The distinct words of a batch of documents are encoded together.  An inverted in
 each token pair, named by the rank of the token it merges into, to the positions where it
 occurs in any of the words.  The merges are replayed in rank order over that index, each
 for all its positions at once, and touch only the neighbours of the symbols they join.  A
-worker process remembers the ids of the words it has met, up to a bound, so that a word is
-merged once however often it occurs.
+worker process remembers the ids of the words it has met, within a bounded memory, so that a
+word is merged once however often it occurs.
 
 Nothing is shuffled: documents stay in their partition, so a hot source or many copies
 of one document cost no more than other rows, and a lost task is simply run again.
@@ -27,13 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import map_batches
+from .token_ids import RememberedIds, ids_of_texts
 
 # How the published byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Strings whose ids a worker process remembers.
-REMEMBERED = 250_000
-
 # White space other than single spaces and single line breaks.
 _ODD_SPACE = re.compile(r"\s\s|[^\S \n]")
 
@@ -55,28 +53,13 @@ class ByteBpe:
             if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None
         )
         self.pairs, self.merged = (np.array(x, np.int64) for x in zip(*pairs, (1 << 62, -1)))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.remembered = RememberedIds(self._learn)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         odd = np.array([_ODD_SPACE.search(text) is not None for text in texts], bool)
         plain = pa.array([t for t, o in zip(texts, odd) if not o], pa.large_string())
         cut = [self._stretches(plain), pa.array([self.split(t) for t, o in zip(texts, odd) if o], pa.list_(pa.large_string()))]
-        cut = pa.concat_arrays(cut)
-        found = cut.flatten().dictionary_encode()
-        learned = self._ids_of(found.dictionary.to_pylist())
-
-        # Put the ids of each stretch where it stands, for all texts at once.
-        sizes = np.fromiter(map(len, learned), np.int64, len(learned))
-        ids = np.fromiter(chain.from_iterable(learned), np.int32, sizes.sum())
-        which = found.indices.to_numpy()
-        counts = sizes[which]
-        stops = np.concatenate(([0], np.cumsum(counts)))
-        shift = (np.cumsum(sizes) - sizes)[which] - stops[:-1]
-        places = np.repeat(shift.astype(np.int32), counts)
-        places += np.arange(len(places), dtype=np.int32)
-        ids = ids[places]
-
-        stops = stops[cut.offsets.to_numpy()]
+        ids, stops = ids_of_texts(pa.concat_arrays(cut), self.remembered)
         out = [ids] * len(texts)
         for i, start, stop in zip(np.argsort(odd, kind="stable"), stops, stops[1:]):
             out[i] = ids[start:stop]
@@ -95,18 +78,11 @@ class ByteBpe:
         marked = pc.replace_substring(pc.replace_substring(texts, " ", "\r "), "\n", "\r\n\r")
         return pc.split_pattern(marked, "\r")
 
-    def _ids_of(self, stretches: list[str]) -> list[tuple[int, ...]]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([s for s in stretches if s not in self.known])
-        return [self.known[s] for s in stretches]
-
-    def _learn(self, stretches: list[str]) -> None:
+    def _learn(self, stretches: list[str]) -> list[tuple[int, ...]]:
         cut = [self.split(s) for s in stretches]
         words = list(set(chain.from_iterable(cut)))
         ids = dict(zip(words, self.encode_words([w.encode() for w in words])))
-        for stretch, parts in zip(stretches, cut):
-            self.known[stretch] = ids[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(ids.get, parts)))
+        return [ids[parts[0]] if len(parts) == 1 else tuple(chain.from_iterable(map(ids.get, parts))) for parts in cut]
 
     def _merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks that pairs of adjacent symbols merge into; -1 where there is none."""
@@ -181,23 +157,28 @@ def _vocabulary(content: bytes) -> ByteBpe:
     return ByteBpe(parse_ranks(content))
 
 
-def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
+def encode_texts(df: DataFrame, rank_file: bytes, text: str = "text", key: str = "doc_id", decode: bool = False) -> DataFrame:
     """``key`` and ``token_ids`` (array<int>) of every row of ``df``.
 
     ``rank_file`` is the content of a rank file (some hundred kilobytes, whatever the
     corpus).  A null text counts as empty and has no ids; repeated rows each give a row.
+    ``decode`` adds ``decoded``, the bytes that the ids stand for, in the same pass: a check of
+    the round trip that needs no second set of workers.
     """
     shared = df.sparkSession.sparkContext.broadcast(rank_file)
 
     def run(part: pa.RecordBatch) -> dict:
-        ids = _vocabulary(shared.value).encode([t or "" for t in part.column("text").to_pylist()])
+        vocabulary = _vocabulary(shared.value)
+        ids = vocabulary.encode([t or "" for t in part.column("text").to_pylist()])
         offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         flat = np.frombuffer(b"".join(ids), np.int32)
-        return {"key": part.column("key"), "token_ids": pa.ListArray.from_arrays(offsets, flat)}
+        out = {"key": part.column("key"), "token_ids": pa.ListArray.from_arrays(offsets, flat)}
+        return out | {"decoded": pa.array([vocabulary.decode(x.tolist()) for x in ids], pa.binary())} if decode else out
 
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return map_batches(rows, f"key {kind}, token_ids array<int>", run, "text").withColumnRenamed("key", key)
+    schema = f"key {kind}, token_ids array<int>" + ", decoded binary" * decode
+    return map_batches(rows, schema, run, "text").withColumnRenamed("key", key)
 
 
 def decode_ids(df: DataFrame, rank_file: bytes, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

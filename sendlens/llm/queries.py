@@ -27,8 +27,7 @@ def tokenizer_file(name: str) -> bytes:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's byte-level BPE ids and of their decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    return byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
