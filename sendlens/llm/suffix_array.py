@@ -5,6 +5,40 @@ from __future__ import annotations
 import numpy as np
 
 
+# Suffixes with equal beginnings that are sorted by copies of their bytes at a time.
+COPIED_SUFFIXES = 10_000
+
+
+def eight_bytes(data: bytes, kind: str) -> np.ndarray:
+    """The 8 bytes at every place as one number; zeros follow the end."""
+    return np.ndarray(len(data) + 1, kind, data + bytes(8), strides=(1,))
+
+
+def sort_suffixes(data: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
+    """Order the suffixes at ``starts`` by their first ``depth`` bytes, 8 at a time.
+
+    Only small groups that still tie are sorted by copies of their bytes, so the memory does
+    not grow with the depth.
+    """
+    words = eight_bytes(data, ">u8")
+    out = np.array(starts, np.int64)
+    ties = [(0, len(out), 0)]
+    while ties:
+        low, high, done = ties.pop()
+        part = out[low:high]
+        if high - low <= COPIED_SUFFIXES and done:
+            out[low:high] = sorted(part.tolist(), key=lambda i: data[i + done : i + depth])
+            continue
+        values = words[np.minimum(part + done, len(data))]
+        order = np.argsort(values, kind="stable")
+        out[low:high], values = part[order], values[order]
+        if done + 8 < depth:
+            edges = np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)])) + low
+            several = np.flatnonzero(np.diff(edges) > 1)
+            ties += [(a, b, done + 8) for a, b in zip(edges[several].tolist(), edges[several + 1].tolist())]
+    return out
+
+
 def suffix_array(data: bytes, depth: int) -> np.ndarray:
     """The starts of all suffixes of ``data`` in the order of their first ``depth`` bytes.
 
@@ -22,8 +56,7 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
     rises = np.append(text[change + 1] > text[change], False)
     smaller = rises[following]
 
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: data[i : i + depth])
-    direct = np.array(direct, np.int64)
+    direct = sort_suffixes(data, np.flatnonzero(smaller), depth)
     edges = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[text[-1]].append(np.array([size - 1]))
@@ -56,8 +89,7 @@ def suffix_array(data: bytes, depth: int) -> np.ndarray:
 
 def common_prefixes(data: bytes, one: np.ndarray, two: np.ndarray, length: int) -> np.ndarray:
     """How many bytes the suffixes at ``one`` and ``two`` share, in steps of 8 and up to ``length``."""
-    padded = data + bytes(8)
-    words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    words = eight_bytes(data, "<u8")
     shared = np.zeros(len(one), np.int64)
     alive = np.arange(len(one))
     for done in range(0, length, 8):
