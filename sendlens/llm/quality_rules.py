@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import bounded_broadcast
 from ..session import materialize
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -32,8 +33,9 @@ WINDOW = 5
 CORE_SHARE = 0.75
 STEPS = 4
 
-# Groups with fewer rows are judged together with all other such groups.
+# Kinds with fewer rows are measured by the estimate over the documents of all kinds.
 MIN_GROUP = 100
+ALL_KINDS = "all"
 
 # A document is rejected beyond this squared distance.  A chi-square variable of four
 # dimensions exceeds it about once in 10^8; texts have longer tails than that.
@@ -120,12 +122,16 @@ def _factor(moments: DataFrame, floors: list[float]) -> DataFrame:
     return moments
 
 
-def outliers(df: DataFrame, group: str, vector: dict[str, float]) -> DataFrame:
+def outliers(df: DataFrame, group: str, vector: dict[str, float], shared: str | None = None) -> DataFrame:
     """``df`` with ``distance``: squared, from the core of the row's ``group``.
 
-    ``vector`` names the columns to compare and the smallest spread of each.  ``df`` should
-    be stored, as every step reads it.
+    ``vector`` names the columns to compare and the smallest spread of each.  The estimate of the
+    group called ``shared`` rests on the rows of all groups.  ``df`` should be stored, as
+    every step reads it.
     """
+    judged = df
+    if shared is not None and not df.filter(F.col(group) == shared).isEmpty():
+        df = df.filter(F.col(group) != shared).unionByName(df.withColumn(group, F.lit(shared)))
     names, floors = list(vector), list(vector.values())
     row = [F.col(n) for n in names]
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
@@ -141,12 +147,13 @@ def outliers(df: DataFrame, group: str, vector: dict[str, float]) -> DataFrame:
     )
     within = lambda i, x: x.between(F.col(f"range{i}")[0] - floors[i], F.col(f"range{i}")[2] + floors[i])
     near = [within(i, x) for i, x in enumerate(row)]
-    core = estimate(df.join(middle, group).filter(reduce(lambda a, b: a & b, near)))
+    small = lambda groups: bounded_broadcast(materialize(groups))
+    core = estimate(df.join(small(middle), group).filter(reduce(lambda a, b: a & b, near)))
     for _ in range(STEPS):
-        measured = df.join(core, group).withColumn("distance", _distance(row))
+        measured = df.join(bounded_broadcast(core), group).withColumn("distance", _distance(row))
         limit = measured.groupBy(group).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = estimate(measured.select(group, *names, "distance").join(limit, group).filter("distance <= limit"))
-    return df.join(core, group, "left").withColumn("distance", _distance(row)).select(*df.columns, "distance")
+        core = estimate(measured.select(group, *names, "distance").join(small(limit), group).filter("distance <= limit"))
+    return judged.join(bounded_broadcast(core), group, "left").withColumn("distance", _distance(row)).select(*judged.columns, "distance")
 
 
 def apply_rules(
@@ -155,8 +162,8 @@ def apply_rules(
     """``key``, the counts, ``base_failed``, ``distance`` and ``kept`` of every row of ``df``.
 
     A null or empty text has no words and fails.  A null language or source is a kind of its
-    own.  Repeated rows each give a row.  Kinds with fewer than 100 rows are judged together;
-    if even these are fewer than 100, they are kept.
+    own.  Repeated rows each give a row.  Kinds with fewer than 100 rows borrow the spread of
+    all documents, so every row is tested, however few there are.
     """
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     counted = df.select(
@@ -169,7 +176,7 @@ def apply_rules(
     kinds = sound.groupBy("kind").agg(
         F.count("*").alias("rows"), (F.sum("word_chars") / F.sum("n_words")).alias("usual")
     )
-    kinds = kinds.withColumn("group", F.when(F.col("rows") >= MIN_GROUP, F.col("kind")).otherwise("other"))
+    kinds = kinds.withColumn("group", F.when(F.col("rows") >= MIN_GROUP, F.col("kind")).otherwise(ALL_KINDS))
     vectors = sound.join(kinds, "kind").select(
         "key",
         "group",
@@ -180,10 +187,8 @@ def apply_rules(
         (F.col("n_dup_lines") / (F.col("n_lines") + 10)).alias("repeated_lines"),
         (F.col("n_repeat_words") / (F.col("n_words") + PRIOR_WORDS)).alias("repeated_words"),
     )
-    judged = outliers(materialize(vectors), "group", VECTOR)
-    judged = judged.join(judged.filter("group = 'other'").groupBy("group").agg(F.count("*").alias("pooled")), "group", "left")
-    too_few = F.coalesce(F.col("pooled") < MIN_GROUP, F.lit(False))
+    judged = outliers(materialize(vectors), "group", VECTOR, shared=ALL_KINDS)
     shown = ["key", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed"]
-    kept = too_few | (F.col("distance") <= MAX_SQUARED_DISTANCE)
+    kept = F.col("distance") <= MAX_SQUARED_DISTANCE
     failed = counted.filter("base_failed").select(*shown, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))
     return judged.select(*shown, "distance", kept.alias("kept")).unionByName(failed).withColumnRenamed("key", key)

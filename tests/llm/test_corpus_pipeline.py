@@ -33,3 +33,35 @@ def test_filters_judge_rows_not_ids(spark, scratch):
     copies = docs([(None, good[0]), (None, good[0]), (5, good[1]), (5, good[0]), (None, good[2])])
     kept = corpus_pipeline.drop_near_duplicates(spark, copies, scratch)
     assert kept.columns == copies.columns and left(kept) == sorted(good[:3])
+
+
+def test_shared_passages_go(spark, scratch):
+    """Made-up passages of 51 to 80 words in several documents are cut out; the rest stays."""
+    random = np.random.default_rng(9)
+    texts, passages = [], []
+    for n in range(51, 81):
+        passages.append(prose(random, n))
+        texts += [f"{prose(random, 40)} {passages[-1]} {prose(random, 40)}" for _ in range(2 + n % 3)]
+    alone = [prose(random, 150) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts + alone)], "doc_id long, text string, n_chars int")
+    left = {r.doc_id: r for r in corpus_pipeline.remove_repeated_passages(spark, docs, scratch).collect()}
+    assert [left[len(texts) + i].text for i in range(len(alone))] == alone
+    assert not any(p[:200] in left[i].text for p in passages for i in range(len(texts)))
+    assert all(380 < left[i].n_chars == len(left[i].text) < len(t) - 250 for i, t in enumerate(texts))
+
+
+def test_all_stages_in_a_row(spark, scratch):
+    """The whole run over made-up documents: junk and copies go, and what is left is packed whole."""
+    random = np.random.default_rng(3)
+    good = [prose(random, int(random.integers(60, 200))) for _ in range(80)]
+    junk = [prose(random, 80).upper().replace(" ", "### ") for _ in range(60)]
+    rows = [(i, t, "en", "web", len(t or "")) for i, t in enumerate(good + junk + good[:10] + ["few words", None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(i < 80)) for i in range(140)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    pieces = corpus_pipeline.run(spark, scratch).collect()
+    packed = {p.doc_id for p in pieces}
+    assert len(packed & set(range(80)) | {i - 140 for i in packed if i >= 140}) >= 75
+    assert not packed & {150, 151} and len(packed & set(range(80, 140))) <= 3
+    assert not any(i in packed and i + 140 in packed for i in range(10))
+    held = {i: sum(p.length for p in pieces if p.doc_id == i) for i in packed}
+    assert all(held[p.doc_id] == p.doc_tokens for p in pieces)

@@ -92,3 +92,34 @@ def test_classifier_without_labels(spark):
 def test_isotonic():
     fitted = quality_classifier.isotonic(np.array([0.0, 0.5, 0.1, 0.3, 1.0]), np.array([1, 1, 1, 2, 1]))
     assert np.allclose(fitted, [0, 0.3, 0.3, 0.3, 1])
+
+
+def plain_estimate(rows):
+    """The same minimum covariance determinant estimate in NumPy: centre, and factor of the spread."""
+    floors = np.array(list(quality_rules.VECTOR.values()))
+    middle = lambda x, share: np.quantile(x, share, axis=0, method="inverted_cdf")
+    core = rows[((rows >= middle(rows, 0.1) - floors) & (rows <= middle(rows, 0.9) + floors)).all(axis=1)]
+    for step in range(quality_rules.STEPS + 1):
+        centre, cov = core.mean(axis=0), np.cov(core.T, bias=True)
+        factor = np.zeros_like(cov)
+        for i in range(len(cov)):
+            for j in range(i + 1):
+                rest = cov[i, j] - factor[i, :j] @ factor[j, :j]
+                factor[i, j] = np.sqrt(max(rest, 0) + floors[i] ** 2) if i == j else rest / factor[j, j]
+        distance = (np.linalg.solve(factor, (rows - centre).T) ** 2).sum(axis=0)
+        core = rows[distance <= middle(distance, quality_rules.CORE_SHARE)]
+    return distance
+
+
+def test_distances_equal_a_plain_estimate(spark):
+    random = np.random.default_rng(2)
+    names = list(quality_rules.VECTOR)
+    spread = random.normal(size=(4, 4)) * 0.3
+    rows = {g: random.normal(size=(n, 4)) @ spread + shift for g, n, shift in (("big", 400, 0.0), ("all", 30, 1.0))}
+    rows["big"][:40] += 9  # outliers that would drag a plain mean along
+    df = spark.createDataFrame([(g, i, *map(float, x)) for g, found in rows.items() for i, x in enumerate(found)], ["g", "i", *names])
+    got = {(r.g, r.i): r.distance for r in quality_rules.outliers(df, "g", quality_rules.VECTOR, shared="all").collect()}
+    big, pooled = plain_estimate(rows["big"]), plain_estimate(np.concatenate((rows["big"], rows["all"])))
+    assert np.allclose([got["big", i] for i in range(400)], big)
+    assert np.allclose([got["all", i] for i in range(30)], pooled[400:])
+    assert big[:40].min() > big[40:].max()
