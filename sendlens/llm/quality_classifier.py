@@ -12,6 +12,7 @@ the features for each fold, and counts for the steps of the curve.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from operator import eq
@@ -125,8 +126,11 @@ def fit(rows: DataFrame) -> Model | None:
         if not np.isscalar(sums):
             yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
-    # The partitions' sums are added in two levels; one set of matrices reaches the driver program.
-    partial = rows.mapInArrow(partial_sums, "sums binary").repartition(8).mapInArrow(add, "sums binary")
+    # One set of matrices for each task of a few waves, however many partitions there are.  They are
+    # added in two levels of about equal width, and one set reaches the driver program.
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    partial = rows.coalesce(tasks).mapInArrow(partial_sums, "sums binary")
+    partial = partial.repartition(math.isqrt(tasks)).mapInArrow(add, "sums binary")
     added = partial.repartition(1).mapInArrow(add, "sums binary").collect()
     sums = sum(np.frombuffer(r.sums) for r in added).reshape(FOLDS, width, width + 1)
 
