@@ -259,10 +259,13 @@ class CurrentSendStore:
         Files that were merged before are skipped unless they have changed since.  A run that
         is stopped before it has recorded its files merges them again, which changes nothing.
         """
+        done = self.merged_batches()
         weeks: set = set()
         for location in locations:
             unread = materialize(self.deliveries.unread(location))
             if not unread.isEmpty():
-                weeks.update(self.merge(self.deliveries.read(location, unread)))
+                # Later files of a known location are a batch of their own.
+                batch = None if location in done else location
+                weeks.update(self.merge(self.deliveries.read(location, unread), batch))
                 self.deliveries.record(unread)
         return _in_order(weeks)
