@@ -22,6 +22,7 @@ from ..functions.sqltext import (
     HUMAN_REPLY_SQL,
     cohort_sql,
     eligible_sql,
+    pct_sql,
     quote_list,
     signed_round_sql,
     with_cube,
@@ -414,6 +415,20 @@ def cohort_flag_audit(leads: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -
     )
 
 
+def cohort_flag_drift(leads: DataFrame, taxonomy: Taxonomy = DEFAULT_TAXONOMY) -> DataFrame:
+    """Per week of creation: the share of leads whose ingestion-time cohort flag contradicts the rule."""
+    flag = F.col("cohort_flag")
+    return (
+        leads.groupBy(classify.send_week(F.col("created_at").cast("date")).alias("created_week"))
+        .agg(
+            F.count(F.lit(1)).alias("leads"),
+            F.count_if(flag.isNull()).alias("flag_missing"),
+            F.count_if(flag != classify.cohort_type("lead_source_raw", taxonomy)).alias("flag_mismatch"),
+        )
+        .withColumn("mismatch_pct", pct("flag_mismatch", "leads", 4))
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _ELIGIBLE_CUR = f"(SELECT * FROM cur WHERE {eligible_sql()})"
@@ -547,6 +562,13 @@ SELECT lead_source_raw, {cohort_sql()} AS derived_cohort, count(*) AS leads,
 FROM leads GROUP BY lead_source_raw
 """
 
+COHORT_FLAG_DRIFT_SQL = f"""
+SELECT CAST(date_trunc('week', created_at) AS DATE) AS created_week, count(*) AS leads,
+       count(*) FILTER (WHERE cohort_flag IS NULL) AS flag_missing,
+       count(*) FILTER (WHERE cohort_flag <> ({cohort_sql()})) AS flag_mismatch,
+       {pct_sql(f'count(*) FILTER (WHERE cohort_flag <> ({cohort_sql()}))', 'count(*)', 4)} AS mismatch_pct
+FROM leads GROUP BY created_week
+"""
 
 
 # ---------------------------------------------------------------- the suite

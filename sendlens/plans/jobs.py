@@ -17,7 +17,7 @@ from ..sources import sinks
 from ..sources.stores import CurrentSendStore
 from ..sources.tables import SEND_LOG_TABLE, read_sends, read_source_tables, table_path
 from ..streaming import streams
-from . import accounting, adhoc, analyses, approx, checks, forecast, history, lead_sources, migration, model, monitoring, report, sendgrain, shared_cube
+from . import accounting, adhoc, analyses, approx, checks, contacts, forecast, history, lead_sources, migration, model, monitoring, reply_drivers, report, sendgrain, shared_cube
 from .refresh import CubeStore
 
 
@@ -346,6 +346,37 @@ def sender_migration_impact(spark: SparkSession, folder: str) -> DataFrame:
     return migration.sender_migration_impact(_cube(spark, folder))
 
 
+def lead_batch_yield(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return lead_sources.lead_batch_yield(t.sends, t.leads, t.accounts)
+
+
+def sends_after_reply(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return contacts.sends_after_reply(t.sends, t.leads, t.accounts)
+
+
+def company_saturation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return contacts.company_saturation(t.sends, t.leads, t.accounts)
+
+
+def rate_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_drivers.rate_change_drivers(_cube(spark, folder))
+
+
+def source_resilience(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_drivers.source_resilience(_cube(spark, folder))
+
+
+def pattern_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return reply_drivers.pattern_findings(_cube(spark, folder))
+
+
+def cohort_flag_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.cohort_flag_drift(_tables(spark, folder).leads)
+
+
 # ---------------------------------------------------------------- history
 
 

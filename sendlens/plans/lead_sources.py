@@ -1,4 +1,4 @@
-"""Reviews of lead sources: recipients bought twice, and what drags a source down."""
+"""Reviews of lead sources: yield of their deliveries, recipients bought twice, what drags a source down."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULTS
+from ..functions import classify
 from ..functions.rates import pct, ratio
-from ..functions.sqltext import cohort_sql, current_sends_sql, eligible_sql, pct_sql, ratio_sql, with_cube
+from ..functions.sqltext import HUMAN_REPLY_SQL, cohort_sql, current_sends_sql, eligible_sql, pct_sql, ratio_sql, with_cube, with_enriched
 from ..operators.cube import sum_counts
-from ..operators.enrich import enriched_sends
+from ..operators.enrich import eligible_states, enriched_sends, sender_dimension
+from ..operators.joins import bounded_broadcast
 
 
 def source_overlap(log: DataFrame, leads: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -125,3 +127,53 @@ SOURCE_DRAG_SQL = with_cube(f"""
            CAST(rank() OVER (PARTITION BY cohort_type, lead_source ORDER BY {ratio_sql('(tos - o)', '(ts - s)')} DESC NULLS LAST) AS INTEGER) AS drag_rank
     FROM rest
 """)
+
+
+def lead_batch_yield(log: DataFrame, leads: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many leads of each source's weekly delivery were mailed, replied and led to an opportunity.
+
+    Sends are first reduced to one row per lead, so every lead counts once, mailed or not.
+    """
+    senders = bounded_broadcast(sender_dimension(accounts).select("sender_account_id"))
+    mailed = (
+        eligible_states(log, ())
+        .join(senders, "sender_account_id")
+        .groupBy("lead_id")
+        .agg(F.max(classify.is_human_reply()).alias("replied"), F.max(classify.is_true("has_opportunity")).alias("converted"))
+    )
+    return (
+        leads.select(
+            "lead_id",
+            F.col("lead_source_raw").alias("lead_source"),
+            classify.send_week(F.col("created_at").cast("date")).alias("delivery_week"),
+            classify.cohort_type("lead_source_raw").alias("cohort_type"),
+        )
+        .join(mailed, "lead_id", "left")
+        .groupBy("lead_source", "delivery_week", "cohort_type")
+        .agg(
+            F.count("*").alias("leads"),
+            F.count("replied").alias("contacted"),
+            F.count_if(F.col("replied").isNull()).alias("uncontacted"),
+            F.count_if("replied").alias("replied"),
+            F.count_if("converted").alias("converted"),
+        )
+        .withColumns({"replied_pct": pct("replied", "contacted", 3), "converted_pct": pct("converted", "contacted", 4)})
+    )
+
+
+LEAD_BATCH_YIELD_SQL = with_enriched(f"""
+    , found AS (
+        SELECT l.lead_source_raw AS lead_source, CAST(date_trunc('week', l.created_at) AS DATE) AS delivery_week,
+               {cohort_sql('l.lead_source_raw')} AS cohort_type,
+               l.lead_id IN (SELECT lead_id FROM enriched) AS contacted,
+               l.lead_id IN (SELECT lead_id FROM enriched WHERE {HUMAN_REPLY_SQL}) AS replied,
+               l.lead_id IN (SELECT lead_id FROM enriched WHERE has_opportunity) AS converted
+        FROM leads l
+    )
+    SELECT lead_source, delivery_week, cohort_type, count(*) AS leads, count(*) FILTER (WHERE f.contacted) AS contacted,
+           count(*) FILTER (WHERE NOT f.contacted) AS uncontacted, count(*) FILTER (WHERE f.replied) AS replied,
+           count(*) FILTER (WHERE f.converted) AS converted,
+           {pct_sql('count(*) FILTER (WHERE f.replied)', 'count(*) FILTER (WHERE f.contacted)', 3)} AS replied_pct,
+           {pct_sql('count(*) FILTER (WHERE f.converted)', 'count(*) FILTER (WHERE f.contacted)', 4)} AS converted_pct
+    FROM found f GROUP BY lead_source, delivery_week, cohort_type
+""")

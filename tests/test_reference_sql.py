@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sendlens.operators import cube, dimensions, enrich, states
-from sendlens.plans import adhoc, analyses, checks, forecast, history, jobs, lead_sources, migration, monitoring, report, sendgrain
+from sendlens.plans import adhoc, analyses, checks, contacts, forecast, history, jobs, lead_sources, migration, monitoring, reply_drivers, report, sendgrain
 from sendlens.streaming import streams
 
 from .conftest import assert_same_rows, tables_dir
@@ -68,6 +68,12 @@ CASES.update(
         "source_overlap": (jobs.source_overlap, lead_sources.SOURCE_OVERLAP_SQL),
         "source_drag": (jobs.source_drag, lead_sources.SOURCE_DRAG_SQL),
         "sender_migration_impact": (jobs.sender_migration_impact, migration.SENDER_MIGRATION_IMPACT_SQL),
+        "lead_batch_yield": (jobs.lead_batch_yield, lead_sources.LEAD_BATCH_YIELD_SQL),
+        "cohort_flag_drift": (jobs.cohort_flag_drift, checks.COHORT_FLAG_DRIFT_SQL),
+        "sends_after_reply": (jobs.sends_after_reply, contacts.SENDS_AFTER_REPLY_SQL),
+        "company_saturation": (jobs.company_saturation, contacts.COMPANY_SATURATION_SQL),
+        "rate_change_drivers": (jobs.rate_change_drivers, reply_drivers.RATE_CHANGE_DRIVERS_SQL),
+        "source_resilience": (jobs.source_resilience, reply_drivers.SOURCE_RESILIENCE_SQL),
         "ad_hoc_cube_sql": (jobs.ad_hoc_cube_sql, adhoc.WEEKLY_PLATFORM_HRR_REFERENCE_SQL),
         "stream_current_sends": (jobs.stream_current_sends, states.CURRENT_SENDS_SQL),
         "stream_cube": (jobs.stream_cube, cube.CUBE_SQL),
