@@ -37,6 +37,9 @@ ROUNDS = 1
 # Enough to tell edited copies of up to some 2,000 words apart; longer ones are compared whole.
 SKETCH_BITS = 1024
 
+# Members of a bucket that one task compares with as many others.
+BLOCK_MEMBERS = 2_000
+
 # Sets with no more shingles than this in all, 4 MB, are sent to the pairs and not shuffled.
 BROADCAST_SHINGLES = 500_000
 
@@ -99,18 +102,20 @@ def _pairs_between_components(members: DataFrame, sets: DataFrame, percent: int)
     """Pairs in one bucket that are not yet in one component and could be similar enough.
 
     The join itself compares the sketches of two members, so that the many pairs of heavily
-    edited copies, which share a bucket but too few shingles, are never written out.
+    edited copies, which share a bucket but too few shingles, are never written out.  A large
+    bucket is cut into blocks, and each pair of blocks is compared on its own.
     """
-    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    mixed = materialize(members.join(mixed.select("bucket"), "bucket"))
-    buckets = mixed.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    blocks = F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), blocks).filter("a < b")
     sketches = sets.select("id", F.size("shingles").alias("size"), "sketch")
-    one = mixed.join(buckets, "id").join(sketches, "id")
-    two = one.select(*[F.col(c).alias(f"other_{c}") for c in one.columns])
-    # Of the buckets that two members share, only the first gives their pair.
-    first = F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets"))
+    mixed = materialize(members.join(mixed.select("bucket", "blocks"), "bucket")).join(sketches, "id")
+    own, each = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one = mixed.select("bucket", "id", "component", "size", "sketch", own.alias("row"), each.alias("column"))
+    two = mixed.select(
+        "bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "sketch")], each.alias("row"), own.alias("column")
+    )
     apart = F.col("component") < F.col("other_component")
-    return one.join(two, (F.col("bucket") == F.col("other_bucket")) & apart & _similar(percent) & first).select("id", F.col("other_id").alias("other"))
+    return one.join(two, ["bucket", "row", "column"]).filter(apart & _similar(percent)).select("id", F.col("other_id").alias("other"))
 
 
 def _label(ids: DataFrame, found: DataFrame) -> DataFrame:

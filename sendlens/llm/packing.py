@@ -4,8 +4,10 @@ Every source is a queue of documents.  A deficit round-robin fills one window of
 after another: each source is credited its share of the window, is served the whole tokens
 of its credit, and carries the rest into the next window.  The shares are those of the
 whole corpus, so all queues run dry together and every window holds the corpus mixture.
+A caller may set other shares.  They hold for as many windows as the scarcest source lasts;
+the windows after these hold the mixture of what is left.
 
-With these shares, what a source has been served after ``k`` windows follows from its
+With fixed shares, what a source has been served after ``k`` windows follows from its
 credit alone.  A document's place in its queue therefore tells its windows, and every task
 cuts its own documents without waiting for others: deficits are carried over windows and
 partitions by arithmetic.  What is left after the last full window is cut into sequences
@@ -138,6 +140,25 @@ def places(start: int, tokens: int, below: int, own: int, total: int, length: in
             sequence, left, offset = sequence + 1, left - span, offset - span
 
 
+def target_windows(held: dict[str, int], shares: dict[str, float], length: int) -> tuple[int, dict[str, tuple[int, int]]]:
+    """How many windows can have the target ``shares``, and which tokens they take.
+
+    ``held`` gives each source's tokens.  The result has, for each source with a share, the
+    tokens of the sources before it and its own.  Sources without tokens are left out.
+    """
+    parts = {source: round(1_000_000 * share) for source, share in sorted(shares.items()) if held.get(source)}
+    parts = {source: part for source, part in parts.items() if part > 0}
+    whole = sum(parts.values())
+    windows = min((held[source] * whole // (part * length) for source, part in parts.items()), default=0)
+    taken, below, passed = {}, 0, 0
+    for source, part in parts.items():
+        passed += part
+        upto = windows * length * passed // whole
+        taken[source] = below, upto - below
+        below = upto
+    return windows, taken
+
+
 def pack(
     df: DataFrame,
     model: str,
@@ -146,6 +167,7 @@ def pack(
     text: str = "text",
     key: str = "doc_id",
     source: str = "source",
+    shares: dict[str, float] | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces and place each piece in a training sequence.
 
@@ -154,6 +176,9 @@ def pack(
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (its place in the sequence) and
     ``ids`` (little-endian unsigned 32-bit integers).  A null text is an empty document: the
     end token alone.  A null source is the source "".  Repeated rows are packed once each.
+
+    ``shares`` sets the sources' shares of each sequence's tokens, which need not add up to 1.
+    Sources without a share, and what the others have left once one runs out, come afterwards.
     """
     spark = df.sparkSession
     folder = run_folder(spark, "packing")
@@ -162,6 +187,13 @@ def pack(
 
     parts = documents.groupBy("queue", "part").agg(F.sum("tokens").alias("held"))
     queues = parts.groupBy("queue").agg(F.sum("held").alias("own"))
+    windows, taken = 0, {}
+    if shares:
+        held = queues.filter(F.col("queue").isin(list(shares))).collect()  # one row a share
+        windows, taken = target_windows({row["queue"]: row["own"] for row in held}, shares, length)
+        early = F.create_map(*[F.lit(x) for queue, (_, own) in taken.items() for x in (queue, own)]) if taken else None
+        if early is not None:
+            queues = queues.withColumn("own", F.col("own") - F.coalesce(F.try_element_at(early, "queue"), F.lit(0)))
     # One row a source: the only step that sees all sources at once.
     order = Window.orderBy("queue").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     queues = queues.select(
@@ -170,6 +202,16 @@ def pack(
     earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     parts = parts.withColumn("ahead", F.sum("held").over(earlier) - F.col("held")).drop("held").join(queues, "queue")
 
+    def cut_document(queue: str, start: int, tokens: int, below: int, own: int, total: int):
+        """``places`` in the windows with target shares, then in those after them."""
+        first_below, first_own = taken.get(queue, (0, 0))
+        early = max(0, min(tokens, first_own - start))
+        if early:
+            yield from places(start, early, first_below, first_own, windows * length, length)
+        if early < tokens:
+            for done, size, sequence, offset in places(start + early - first_own, tokens - early, below, own, total, length):
+                yield early + done, size, windows + sequence, offset
+
     def cut(batches):
         for batch in batches:
             rows = {name: batch[name].to_pylist() for name in batch.schema.names}
@@ -178,7 +220,7 @@ def pack(
                 for key, queue, begin, ahead, tokens, below, own, total, ids in zip(
                     *(rows[n] for n in ("key", "queue", "start", "ahead", "tokens", "below", "own", "total", "ids"))
                 )
-                for start, size, sequence, offset in places(begin + ahead, tokens, below, own, total, length)
+                for start, size, sequence, offset in cut_document(queue, begin + ahead, tokens, below, own, total)
             ]
             columns = list(zip(*out)) or [()] * 8
             kinds = (batch.schema.field("key").type, pa.string(), *[pa.int64()] * 5, pa.binary())

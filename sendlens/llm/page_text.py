@@ -43,6 +43,9 @@ BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements of running text; a title (h1) may stand apart from it.
 PROSE = frozenset("h2 h3 h4 h5 h6 p pre ul ol dl li dt dd blockquote table figure".split())
+# Elements that name what follows, and how many words other such labels have at most.
+LABELS = HEADINGS | {"caption", "dt", "th"}
+LABEL_WORDS = 3
 # Elements whose content is not text of the page, up to their end tag.
 HIDDEN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
@@ -325,8 +328,17 @@ def find_content(wrapper: dict) -> Content:
     return Content(descend(lambda node: node["size"]), frozenset(cleared), False)
 
 
+def is_label(path: tuple[str, ...], text: str) -> bool:
+    """Whether a text is a heading or another short name for what follows, not a sentence."""
+    return bool(path) and _tag(path[-1]) in LABELS or (len(text.split()) <= LABEL_WORDS and text[-1] not in ".!?")
+
+
 def main_text(page: list[Block], wrapper: dict, content: Content) -> str:
-    """The blocks of the article, joined by an empty line."""
+    """The blocks of the article, joined by an empty line.
+
+    Text that all pages of the host share is template and goes, but for labels between kept
+    blocks: every recipe may have its "Ingredients".
+    """
 
     def is_template(path: tuple[str, ...], text: str) -> bool:
         node = wrapper
@@ -338,11 +350,15 @@ def main_text(page: list[Block], wrapper: dict, content: Content) -> str:
 
     def kept(root: tuple[str, ...], cleared: frozenset[tuple[str, ...]]) -> list[str]:
         out: list[str] = []
+        labels: list[str] = []
         for path, text, _ in page:
             title = not out and path and _tag(path[-1]) == "h1"
             if (path[: len(root)] == root or title) and not is_boilerplate(path, cleared):
                 if not (content.template and is_template(path, text)):
-                    out.append(text)
+                    out += [*labels, text]
+                    labels.clear()
+                elif out and is_label(path, text):
+                    labels.append(text)
         return out
 
     root = content.root if any(path[: len(content.root)] == content.root for path, _, _ in page) else ()

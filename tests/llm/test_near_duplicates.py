@@ -1,6 +1,7 @@
 """Groups of near copies are exactly the components of all similar pairs."""
 
 import numpy as np
+import pytest
 
 from sendlens.llm import near_duplicates
 from sendlens.llm.components import components
@@ -25,7 +26,9 @@ def brute_force(texts, length, percent=80):
     return sorted((i, len(s), group[i], group[i] == i) for i, s in sets.items())
 
 
-def test_against_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_MEMBERS, 5])
+def test_against_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", block)
     random = np.random.default_rng(8)
     word = lambda: "".join(random.choice(list("etaoinshr"), random.integers(2, 7)))
     base = [word() for _ in range(120)]

@@ -65,6 +65,23 @@ def test_windows_hold_the_mixture(spark, model):
     assert all(abs(c["b"] - 32) <= 1 for c in full)
 
 
+def test_target_shares_hold_while_all_sources_last(spark, model):
+    rows = [(i, "the quick brown fox " * (20 + i % 3), "a" if i % 4 else "b") for i in range(80)] + [(80, "one more", "c"), (81, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(df, model, length=128, shares={"a": 1, "b": 1, "absent": 3}).collect()
+    check(df, pieces, model, 128)
+    held = defaultdict(Counter)
+    tokens = Counter()
+    for piece in pieces:
+        held[piece.sequence_id][piece.queue] += piece.length
+        tokens[piece.queue] += piece.length
+    even = tokens["b"] * 2 // 128
+    assert even > 20 and all(held[k] == {"a": 64, "b": 64} for k in range(even))
+    # Without a source that has tokens, the target is the corpus mixture.
+    plain = {tuple(p) for p in packing.pack(df, model, length=128).collect()}
+    assert {tuple(p) for p in packing.pack(df, model, length=128, shares={"absent": 1}).collect()} == plain
+
+
 def test_empty_table(spark, model):
     df = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packing.pack(df, model).collect() == []

@@ -88,6 +88,20 @@ def test_template_text_inside_an_article_goes():
     assert texts(pages[:1] * 8) == ["\n\n".join([story(0)[0], notice, story(0)[1]])] * 8
 
 
+def test_headings_that_all_articles_share_stay():
+    # Made-up recipes; the last heading stands over nothing but a form.
+    def recipe(i):
+        return [f"Soup {i}", f"A soup for {i} guests.", "Ingredients", f"{i} onions", "Salt", f"{i} carrots", "Method", f"Cook for {i} minutes."]
+
+    def html(i):
+        title, intro, first, onions, salt, carrots, second, cook = recipe(i)
+        lists = f"<h2>{first}</h2><ul><li>{onions}<li>{salt}<li>{carrots}</ul><h2>{second}</h2><p>{cook}</p>"
+        return f"<body><article><h1>{title}</h1><p>{intro}</p>{lists}<h2>Write to us</h2><form>Mail <input></form></article>"
+
+    for pages in (5, 8, 40):
+        assert texts([html(i) for i in range(pages)]) == ["\n\n".join(recipe(i)) for i in range(pages)]
+
+
 def test_elements_without_an_end_tag_hide_only_themselves():
     # Made-up pages with omitted, missing and self-closed tags.
     lines = story(1)
