@@ -108,14 +108,18 @@ def _pairs_between_components(members: DataFrame, sets: DataFrame, percent: int)
     blocks = F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks")
     mixed = members.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"), blocks).filter("a < b")
     sketches = sets.select("id", F.size("shingles").alias("size"), "sketch")
-    mixed = materialize(members.join(mixed.select("bucket", "blocks"), "bucket")).join(sketches, "id")
+    mixed = materialize(members.join(mixed.select("bucket", "blocks"), "bucket"))
+    buckets = mixed.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    mixed = mixed.join(buckets, "id").join(sketches, "id")
     own, each = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    one = mixed.select("bucket", "id", "component", "size", "sketch", own.alias("row"), each.alias("column"))
-    two = mixed.select(
-        "bucket", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "size", "sketch")], each.alias("row"), own.alias("column")
-    )
+    member = ("id", "component", "size", "sketch", "buckets")
+    one = mixed.select("bucket", *member, own.alias("row"), each.alias("column"))
+    two = mixed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in member], each.alias("row"), own.alias("column"))
+    # Of the buckets that two members share, only the first gives their pair.
+    first = F.col("bucket") == F.array_min(F.array_intersect("buckets", "other_buckets"))
     apart = F.col("component") < F.col("other_component")
-    return one.join(two, ["bucket", "row", "column"]).filter(apart & _similar(percent)).select("id", F.col("other_id").alias("other"))
+    pairs = one.join(two, ["bucket", "row", "column"]).filter(apart & _similar(percent) & first)
+    return pairs.select("id", F.col("other_id").alias("other"))
 
 
 def _label(ids: DataFrame, found: DataFrame) -> DataFrame:
