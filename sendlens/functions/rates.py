@@ -48,8 +48,3 @@ def ratio(numerator, denominator) -> Column:
 def emails_per_opp(sends="sends", opportunities="opportunities") -> Column:
     """Sends per opportunity to 0 places; NULL without opportunities."""
     return per(sends, opportunities)
-
-
-def round_half_up(value, scale: int) -> Column:
-    """Round a double half away from zero (``round``, never banker's ``bround``)."""
-    return F.round(_col(value), scale)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from sendlens.functions import classify
 from sendlens.functions.rates import emails_per_opp, pct
-from sendlens.operators.cube import build_cube
+from sendlens.operators.cube import build_cube, rollup_metrics
 from sendlens.operators.enrich import eligible_sends
 from sendlens.operators.positions import sequence_positions
 from sendlens.operators.states import current_sends
 from sendlens.plans import analyses
 from sendlens.plans.monitoring import sends_per_arm
+from sendlens.plans.report import full_weeks
 
 from .rows import accounts_df, leads_df, send, sends_df
 
@@ -158,3 +159,21 @@ def test_cell_variance_needs_min_weeks(spark, weeks, present):
 def test_sample_size_reference_value():
     assert sends_per_arm(0.005) == 85859
     assert sends_per_arm(0.0) is None
+
+
+def test_windows_shrink_to_whole_weeks():
+    monday, sunday = dt.date(2025, 12, 1), dt.date(2025, 12, 21)
+    assert full_weeks(monday, sunday) == (monday, sunday)
+    assert full_weeks(dt.date(2025, 11, 26), dt.date(2025, 12, 24)) == (monday, sunday)
+    assert full_weeks(dt.date(2025, 12, 2), dt.date(2025, 12, 20)) == (dt.date(2025, 12, 8), dt.date(2025, 12, 14))
+    first, last = full_weeks(dt.date(2025, 12, 3), dt.date(2025, 12, 12))
+    assert first > last  # no whole week
+
+
+def test_rolled_up_rates_come_from_summed_counts(spark):
+    rows = [send("a", has_human_reply=True), send("b"), send("c", lead_id="lead-2"), send("d", recipient_mx_provider="google")]
+    cube = build_cube(sends_df(spark, rows), leads_df(spark), accounts_df(spark))
+    by_cohort = {r.cohort_type: r for r in rollup_metrics(cube, ["cohort_type"]).collect()}
+    assert {c: (r.sends, r.human_replies, r.hrr_pct) for c, r in by_cohort.items()} == {"intent": (3, 1, 33.3333), "prospecting": (1, 0, 0.0)}
+    (whole,) = rollup_metrics(cube, []).collect()
+    assert (whole.sends, whole.hrr_pct, whole.emails_per_opp) == (4, 25.0, None)
