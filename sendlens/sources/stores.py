@@ -9,8 +9,8 @@ weeks where the touched sends were stored before, within the touched buckets:
 2. list the affected partitions - small, bounded by weeks x buckets - and record them in an
    intent file keyed by the batch, so a replay after a crash sees them again;
 3. union the stored rows of the affected partitions with the batch, keep each send's latest
-   row, write the result to a staging folder, then swap it in with dynamic partition
-   overwrite; partitions left empty are overwritten with an empty file.  The staged copy is
+   row, write the result to a staging folder (the first batch is the whole table already, so
+   its reduced copy from step 1 serves), then swap it in with dynamic partition overwrite; partitions left empty are overwritten with an empty file.  The staged copy is
    kept until all partitions are replaced, and the next merge finishes a stopped one from it;
 4. record the batch in the ledger.
 
@@ -187,7 +187,7 @@ class CurrentSendStore:
         self._finish_interrupted_swap()
         new = self._partitioned(latest_state(batch_rows.select(*SEND_LOG_COLUMNS)))
         staging_new = f"{self.root}/staging/{uuid.uuid4().hex}"
-        new.write.parquet(staging_new)
+        new.write.option("compression", "zstd").parquet(staging_new)
         new = self.spark.read.schema(STORE_SCHEMA).parquet(staging_new)
         new_parts = {(r.send_week, r.bucket) for r in new.select("send_week", "bucket").distinct().collect()}
         if not new_parts:
@@ -210,11 +210,11 @@ class CurrentSendStore:
             touched = F.broadcast(intent.toDF("week", "part"))
             stored = stored.join(touched, F.col("send_week").eqNullSafe(F.col("week")) & (F.col("bucket") == F.col("part")), "left_semi")
             combined = stored.select(*SEND_LOG_COLUMNS).unionByName(new.select(*SEND_LOG_COLUMNS))
+            merged = self._partitioned(latest_state(combined))
+            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+            merged.write.option("compression", "zstd").parquet(staging)
         else:
-            combined = new.select(*SEND_LOG_COLUMNS)
-        merged = self._partitioned(latest_state(combined))
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
+            staging = staging_new
         # From here on a stopped merge is finished by the next one, from the staged copy.
         intent.withColumn("staging", F.lit(staging)).write.mode("overwrite").parquet(self.swap_path)
         self._swap_in(staging, affected)
@@ -222,8 +222,8 @@ class CurrentSendStore:
             "append"
         ).parquet(self.ledger_path)
         remove_own_folder(self.spark, self.swap_path)
-        remove_own_folder(self.spark, staging)
-        remove_own_folder(self.spark, staging_new)
+        for folder in {staging, staging_new}:
+            remove_own_folder(self.spark, folder)
         return weeks
 
     def _finish_interrupted_swap(self) -> None:

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sendlens.operators.cube import build_cube, cube_slice, stored_slice
-from sendlens.operators.states import current_sends
+from sendlens.operators.states import current_sends, latest_state
 from sendlens.plans import jobs
 from sendlens.plans.refresh import CubeStore
-from sendlens.sources import read_source_tables
+from sendlens.sources import read_source_tables, stores
 from sendlens.sources.stores import CurrentSendStore
 from sendlens.streaming import streams
 
@@ -162,6 +162,19 @@ def test_stopped_merge_is_finished_by_the_next(spark, scratch, log_files, monkey
     same(store.read(), current_sends(t.sends))
 
 
+FIRST_MERGES = [
+    "current_sends",
+]
+
+
+@pytest.mark.parametrize("job", FIRST_MERGES)
+def test_first_merge_reduces_the_log_once(spark, monkeypatch, job):
+    reduced = []
+    monkeypatch.setattr(stores, "latest_state", lambda rows: reduced.append(rows) or latest_state(rows))
+    getattr(jobs, job)(spark, tables_dir("odd"))
+    assert len(reduced) == 1
+
+
 def test_cube_store_takes_rows_of_any_sync_time(spark, scratch):
     t = read_source_tables(spark, tables_dir("odd"))
     store = CubeStore(spark, scratch, buckets=2)
