@@ -165,6 +165,7 @@ def test_stopped_merge_is_finished_by_the_next(spark, scratch, log_files, monkey
 FIRST_MERGES = [
     "current_sends",
     "stream_current_sends",
+    "incremental_cube_refresh",
 ]
 
 
