@@ -166,6 +166,7 @@ FIRST_MERGES = [
     "current_sends",
     "stream_current_sends",
     "incremental_cube_refresh",
+    "stream_cube",
 ]
 
 
