@@ -167,6 +167,7 @@ FIRST_MERGES = [
     "stream_current_sends",
     "incremental_cube_refresh",
     "stream_cube",
+    "stored_cube_slice",
 ]
 
 
