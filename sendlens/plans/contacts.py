@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_TAXONOMY, DEFAULTS, Taxonomy
@@ -26,13 +26,19 @@ def sends_after_reply(log: DataFrame, leads: DataFrame, accounts: DataFrame) ->
 
     A person is a lead, or an address without outer spaces and whatever its letter case.  Only
     the two earliest replies of each are kept, as a send does not count as late for its own
-    reply; sends are never paired with all replies.
+    reply; sends are never paired with all replies.  Replies are few, so the log is read for
+    them alone first: that pass moves whole rows of replied sends only.
     """
-    states = send_states(log, ("campaign_id", "recipient_email"), first_reply=True)
-    sends = enriched_sends(states, leads, accounts, current=True, also=("recipient_email", "first_reply_at"))
-    sends = sends.withColumn("recipient", F.nullif(F.lower(F.trim("recipient_email")), F.lit("")))
+
+    def enriched(only: Column, *also: str) -> DataFrame:
+        states = send_states(log, ("campaign_id", "recipient_email"), first_reply=bool(also), only=only)
+        sends = enriched_sends(states, leads, accounts, current=True, also=("recipient_email", *also))
+        return sends.withColumn("recipient", F.nullif(F.lower(F.trim("recipient_email")), F.lit("")))
+
+    sends = enriched(classify.is_eligible())
     reply = F.struct(F.col("first_reply_at").alias("at"), "send_id")
-    replies = materialize(sends.where(classify.is_human_reply()).select("lead_id", "recipient", reply.alias("reply")))
+    replied = enriched(classify.is_eligible() & classify.is_human_reply(), "first_reply_at")
+    replies = materialize(replied.select("lead_id", "recipient", reply.alias("reply")))
 
     def earliest(person: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(person).orderBy("reply"))

@@ -8,8 +8,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sendlens.operators.cube import CUBE_COLUMNS
+from sendlens.operators.states import latest_state
 from sendlens.plans import contacts, jobs, lead_sources, reply_drivers
 from sendlens.sources.schemas import CUBE_SCHEMA
 
@@ -47,6 +49,18 @@ def test_sends_after_a_reply_to_another_send(spark):
     assert len(got) == 4
 
 
+def test_only_keeps_sends_by_their_latest_row(spark):
+    at = lambda n: dt.datetime.combine(day(n), dt.time(9))
+    rows = [
+        send("replied", lead_id=None, synced_at=at(1)), send("replied", lead_id=None, has_human_reply=True, synced_at=at(2)),
+        send("replied", has_human_reply=True, synced_at=at(3)),
+        send("corrected", has_human_reply=True, synced_at=at(1)), send("corrected", synced_at=at(2)),
+        send("silent"),
+    ]
+    got = latest_state(sends_df(spark, rows), ["lead_id", "has_human_reply"], first_reply=True, only=F.col("has_human_reply"))
+    assert [tuple(r) for r in got.collect()] == [("replied", "lead-1", True, at(2))]
+
+
 def test_company_saturation_counts_others_within_four_weeks(spark):
     at = dt.datetime(2025, 6, 1)
     leads = leads_df(spark, [(f"l{i}", "intent_vendor_a", None, None, at) for i in range(4)])
