@@ -20,6 +20,7 @@ from sendlens.sources.stores import CurrentSendStore
 from sendlens.streaming import streams
 
 from .conftest import normalized, tables_dir
+from .rows import accounts_df, leads_df, send, sends_df
 
 CUTS = [dt.datetime(2025, m, 1) for m in (8, 9, 10, 11, 12)] + [dt.datetime(2026, 1, 1)]
 
@@ -172,10 +173,13 @@ FIRST_MERGES = [
 
 
 @pytest.mark.parametrize("job", FIRST_MERGES)
-def test_first_merge_reduces_the_log_once(spark, monkeypatch, job):
+def test_first_merge_reduces_the_log_once(spark, scratch, monkeypatch, job):
+    tables = {"email_send_events": sends_df(spark, [send("a"), send("b")]), "leads": leads_df(spark), "sender_accounts": accounts_df(spark)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
     reduced = []
     monkeypatch.setattr(stores, "latest_state", lambda rows: reduced.append(rows) or latest_state(rows))
-    getattr(jobs, job)(spark, tables_dir("odd"))
+    assert getattr(jobs, job)(spark, scratch).count() == {"current_sends": 2, "stream_current_sends": 2, "stored_cube_slice": 0}.get(job, 1)
     assert len(reduced) == 1
 
 
