@@ -9,11 +9,14 @@ weeks where the touched sends were stored before, within the touched buckets:
 2. list the affected partitions - small, bounded by weeks x buckets - and record them in an
    intent file keyed by the batch, so a replay after a crash sees them again;
 3. union the stored rows of the affected partitions with the batch, keep each send's latest
-   row, write the result to a staging folder (the first batch is the whole table already, so
-   its reduced copy from step 1 serves), then swap it in with dynamic partition overwrite; partitions left empty are overwritten with an empty file.  The staged copy is
-   kept until all partitions are replaced, and the next merge finishes a stopped one from it;
+   row, write the result to a staging folder, then swap it in with dynamic partition overwrite;
+   partitions left empty are overwritten with an empty file.  The staged copy is kept until all
+   partitions are replaced, and the next merge finishes a stopped one from it;
 4. record the batch in the ledger.
 
+The first batch is the whole table already.  Its reduced rows are written once, as partitions in
+a staging folder that then becomes the table by a rename.
+
 Merging is idempotent: merging the same rows again, or a row older than the stored state,
 changes nothing.  So a batch replayed after a failure cannot double count, and a resumed run
 only needs the ledger to skip batches already merged.
@@ -40,7 +43,7 @@ from ..functions.classify import send_week
 from ..operators.states import latest_state
 from ..session import materialize
 from .deliveries import Deliveries
-from .paths import path_exists, remove_own_folder
+from .paths import path_exists, remove_own_folder, rename
 from .schemas import SEND_LOG_COLUMNS, SEND_LOG_SCHEMA
 
 # Hash buckets of send_id within a week.  Size it so that one (week, bucket) partition holds
@@ -187,7 +190,11 @@ class CurrentSendStore:
         self._finish_interrupted_swap()
         new = self._partitioned(latest_state(batch_rows.select(*SEND_LOG_COLUMNS)))
         staging_new = f"{self.root}/staging/{uuid.uuid4().hex}"
-        new.write.option("compression", "zstd").parquet(staging_new)
+        first = not self.exists()
+        if first:
+            self._write_partitions(new, staging_new)
+        else:
+            new.write.option("compression", "zstd").parquet(staging_new)
         new = self.spark.read.schema(STORE_SCHEMA).parquet(staging_new)
         new_parts = {(r.send_week, r.bucket) for r in new.select("send_week", "bucket").distinct().collect()}
         if not new_parts:
@@ -195,7 +202,7 @@ class CurrentSendStore:
             return []
         buckets = sorted({b for _, b in new_parts})
         old_parts = set()
-        if self.exists():
+        if not first:
             stored = self.read_all().where(F.col("bucket").isin(buckets))
             touched = stored.join(new.select("send_id").distinct(), "send_id", "left_semi")
             old_parts = {(r.send_week, r.bucket) for r in touched.select("send_week", "bucket").distinct().collect()}
@@ -205,27 +212,44 @@ class CurrentSendStore:
         )
         intent.write.mode("overwrite").parquet(self._intent_folder(batch))
         weeks = _in_order(w for w, _ in affected)
-        if self.exists():
-            stored = self.read_all().where(_in_weeks(weeks) & F.col("bucket").isin(sorted({b for _, b in affected})))
-            touched = F.broadcast(intent.toDF("week", "part"))
-            stored = stored.join(touched, F.col("send_week").eqNullSafe(F.col("week")) & (F.col("bucket") == F.col("part")), "left_semi")
-            combined = stored.select(*SEND_LOG_COLUMNS).unionByName(new.select(*SEND_LOG_COLUMNS))
-            merged = self._partitioned(latest_state(combined))
-            staging = f"{self.root}/staging/{uuid.uuid4().hex}"
-            merged.write.option("compression", "zstd").parquet(staging)
-        else:
-            staging = staging_new
+        if first:
+            rename(self.spark, staging_new, self.data)
+            self._record(batch)
+            return weeks
+        stored = self.read_all().where(_in_weeks(weeks) & F.col("bucket").isin(sorted({b for _, b in affected})))
+        touched = F.broadcast(intent.toDF("week", "part"))
+        stored = stored.join(touched, F.col("send_week").eqNullSafe(F.col("week")) & (F.col("bucket") == F.col("part")), "left_semi")
+        combined = stored.select(*SEND_LOG_COLUMNS).unionByName(new.select(*SEND_LOG_COLUMNS))
+        merged = self._partitioned(latest_state(combined))
+        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        merged.write.option("compression", "zstd").parquet(staging)
         # From here on a stopped merge is finished by the next one, from the staged copy.
         intent.withColumn("staging", F.lit(staging)).write.mode("overwrite").parquet(self.swap_path)
         self._swap_in(staging, affected)
-        self.spark.createDataFrame([(batch, dt.datetime.now())], "batch string, merged_at timestamp").write.mode(
-            "append"
-        ).parquet(self.ledger_path)
+        self._record(batch)
         remove_own_folder(self.spark, self.swap_path)
-        for folder in {staging, staging_new}:
+        for folder in (staging, staging_new):
             remove_own_folder(self.spark, folder)
         return weeks
 
+    def _record(self, batch: str) -> None:
+        """Enter a merged batch in the ledger."""
+        self.spark.createDataFrame([(batch, dt.datetime.now())], "batch string, merged_at timestamp").write.mode(
+            "append"
+        ).parquet(self.ledger_path)
+
+    def _write_partitions(self, rows: DataFrame, path: str) -> None:
+        """Write ``rows`` by week and bucket; partitions at ``path`` without a new row stay."""
+        # Rebalancing gives a small partition one file and splits a large one over many tasks.
+        (
+            rows.hint("rebalance", "send_week", "bucket")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
+            .partitionBy("send_week", "bucket")
+            .parquet(path)
+        )
+
     def _finish_interrupted_swap(self) -> None:
         """Replace partitions that an earlier merge had staged but may not have replaced."""
         if not path_exists(self.spark, f"{self.swap_path}/_SUCCESS"):
@@ -239,14 +263,7 @@ class CurrentSendStore:
         """Make the ``affected`` partitions equal the rows staged for them."""
         result = self.spark.read.schema(STORE_SCHEMA).parquet(staging)
         present = {(r.send_week, r.bucket) for r in result.select("send_week", "bucket").distinct().collect()}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        (
-            result.hint("rebalance", "send_week", "bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("send_week", "bucket")
-            .parquet(self.data)
-        )
+        self._write_partitions(result, self.data)
         content = T.StructType([f for f in STORE_SCHEMA.fields if f.name not in ("send_week", "bucket")])
         for week, bucket in affected - present:
             self.spark.createDataFrame([], content).write.mode("overwrite").parquet(

@@ -183,6 +183,22 @@ def test_first_merge_reduces_the_log_once(spark, scratch, monkeypatch, job):
     assert len(reduced) == 1
 
 
+WRITTEN_ONCE = ["stream_current_sends"]
+
+
+@pytest.mark.parametrize("job", WRITTEN_ONCE)
+def test_first_merge_writes_the_table_once(spark, scratch, monkeypatch, job):
+    tables = {"email_send_events": sends_df(spark, [send("a"), send("b")]), "leads": leads_df(spark), "sender_accounts": accounts_df(spark)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    copied = []
+    monkeypatch.setattr(CurrentSendStore, "_swap_in", lambda self, staging, affected: copied.append(staging))
+    stored = []
+    monkeypatch.setattr(CurrentSendStore, "_record", lambda self, batch: stored.append(self.read().count()))
+    getattr(jobs, job)(spark, scratch)
+    assert (copied, stored) == ([], [2])
+
+
 def test_cube_store_takes_rows_of_any_sync_time(spark, scratch):
     t = read_source_tables(spark, tables_dir("odd"))
     store = CubeStore(spark, scratch, buckets=2)
