@@ -183,7 +183,7 @@ def test_first_merge_reduces_the_log_once(spark, scratch, monkeypatch, job):
     assert len(reduced) == 1
 
 
-WRITTEN_ONCE = ["stream_current_sends", "incremental_cube_refresh", "stream_cube"]
+WRITTEN_ONCE = ["stream_current_sends", "incremental_cube_refresh", "stream_cube", "stored_cube_slice"]
 
 
 @pytest.mark.parametrize("job", WRITTEN_ONCE)
