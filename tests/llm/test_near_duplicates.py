@@ -75,3 +75,17 @@ def test_sketches_never_differ_more_than_their_sets():
         two = np.concatenate((one[size // 5 :], np.unique(random.integers(0, 2**63, size // 4, np.uint64))))
         bits = near_duplicates.parity_sketch(one) ^ near_duplicates.parity_sketch(two)
         assert int(np.bitwise_count(bits.view(np.uint64)).sum()) <= len(np.setxor1d(one, two))
+
+
+def test_small_graph_in_many_partitions_takes_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = components(spark.createDataFrame([(i, i + 1) for i in range(20)], "low long, high long"))
+        assert {r.component for r in found.collect()} == {0}
+        assert found.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

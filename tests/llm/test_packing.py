@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sendlens.llm import packing
+from sendlens.llm import arrow, packing
 from sendlens.llm.queries import tokenizer_file
 
 
@@ -97,3 +97,9 @@ def test_query_on_odd_rows(spark, model):
     assert max(r.offset + r.length for r in rows) == 4096
     ids = np.array([packing.END_OF_DOCUMENT], "<u4").tobytes()
     assert all(r.ids_crc32 == zlib.crc32(ids) for r in rows if r.doc_tokens == 1)
+
+
+def test_other_work_frees_the_tokenizer(model):
+    packing._tokenizer(model).encode(["some words"])
+    arrow.free_caches()
+    assert packing._tokenizer.cache_info().currsize == 0
