@@ -54,6 +54,25 @@ def test_every_token_once_and_no_padding(spark, model):
     check(df, pieces, model, 256)
 
 
+def test_new_words_are_encoded_together(model):
+    words = packing.WordTokenizer(model)
+    given = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, words.tokenizer = words.tokenizer, Counting()
+    # Made-up texts; the second holds the character that stands between words, alone and in a word.
+    plain = " ".join(f"Word{i}, it's  <|endoftext|>\nx{i}" for i in range(300))
+    for text, most in ((plain, 1), ("a \x01 b\x01c \x01\x01 d\te", 10)):
+        given.clear()
+        (ids,) = words.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(given) <= most
+
+
 def test_windows_hold_the_mixture(spark, model):
     rows = [(i, "the quick brown fox " * 20, "a" if i % 4 else "b") for i in range(80)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
