@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -73,6 +74,11 @@ def test_new_words_are_encoded_together(model):
         assert len(given) <= most
 
 
+def test_texts_are_taken_in_small_steps():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 500_000] * 12})
+    assert [len(some) for some in arrow.steps(batch, "text")] == [4, 4, 4]
+
+
 def test_windows_hold_the_mixture(spark, model):
     rows = [(i, "the quick brown fox " * 20, "a" if i % 4 else "b") for i in range(80)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
