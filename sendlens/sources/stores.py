@@ -15,7 +15,9 @@ weeks where the touched sends were stored before, within the touched buckets:
 4. record the batch in the ledger.
 
 The first batch is the whole table already.  Its reduced rows are written once, as partitions in
-a staging folder that then becomes the table by a rename.
+a staging folder that then becomes the table by a rename.  They stay in the tasks that reduced
+them: the buckets follow the hash by which Spark deals rows out to tasks, so a task of a large
+batch holds few buckets and writes few files.
 
 Merging is idempotent: merging the same rows again, or a row older than the stored state,
 changes nothing.  So a batch replayed after a failure cannot double count, and a resumed run
@@ -135,6 +137,7 @@ class CurrentSendStore:
         self.ledger_path = f"{self.root}/meta/ledger"
         self.intent_path = f"{self.root}/meta/intent"
         self.swap_path = f"{self.root}/meta/swap"
+        self.layout_path = f"{self.root}/meta/layout"
         self.deliveries = Deliveries(spark, f"{self.root}/meta/files")
 
     # -- reading
@@ -163,13 +166,14 @@ class CurrentSendStore:
 
     # -- merging
 
+    def _bucket(self) -> Column:
+        """The bucket of a send.  Tables made before their layout was recorded use another hash."""
+        older = self.exists() and not path_exists(self.spark, self.layout_path)
+        hashed = F.xxhash64("send_id") if older else F.hash("send_id")
+        return F.pmod(hashed, F.lit(self.buckets)).cast("int")
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {
-                "send_week": send_week("send_date"),
-                "bucket": F.pmod(F.xxhash64("send_id"), F.lit(self.buckets)).cast("int"),
-            }
-        )
+        return rows.withColumns({"send_week": send_week("send_date"), "bucket": self._bucket()})
 
     def _intent_folder(self, batch: str) -> str:
         return f"{self.intent_path}/batch={hashlib.sha1(batch.encode()).hexdigest()}"
@@ -192,7 +196,9 @@ class CurrentSendStore:
         staging_new = f"{self.root}/staging/{uuid.uuid4().hex}"
         first = not self.exists()
         if first:
-            self._write_partitions(new, staging_new)
+            # Only a number of tasks that the buckets divide keeps each bucket in few of them.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self._write_partitions(new, staging_new, in_place=tasks % self.buckets == 0)
         else:
             new.write.option("compression", "zstd").parquet(staging_new)
         new = self.spark.read.schema(STORE_SCHEMA).parquet(staging_new)
@@ -213,6 +219,8 @@ class CurrentSendStore:
         intent.write.mode("overwrite").parquet(self._intent_folder(batch))
         weeks = _in_order(w for w, _ in affected)
         if first:
+            layout = self.spark.createDataFrame([("hash", self.buckets)], "bucket_by string, buckets int")
+            layout.coalesce(1).write.mode("overwrite").parquet(self.layout_path)
             rename(self.spark, staging_new, self.data)
             self._record(batch)
             return weeks
@@ -238,11 +246,14 @@ class CurrentSendStore:
             "append"
         ).parquet(self.ledger_path)
 
-    def _write_partitions(self, rows: DataFrame, path: str) -> None:
-        """Write ``rows`` by week and bucket; partitions at ``path`` without a new row stay."""
+    def _write_partitions(self, rows: DataFrame, path: str, in_place: bool = False) -> None:
+        """Write ``rows`` by week and bucket; partitions at ``path`` without a new row stay.
+
+        ``in_place`` writes each row from the task that holds it, without another shuffle.
+        """
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         (
-            rows.hint("rebalance", "send_week", "bucket")
+            (rows if in_place else rows.hint("rebalance", "send_week", "bucket"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")

@@ -199,6 +199,37 @@ def test_first_merge_writes_the_table_once(spark, scratch, monkeypatch, job):
     assert (copied, stored) == ([], [2])
 
 
+SHUFFLED_ONCE = ["incremental_cube_refresh"]
+
+
+@pytest.mark.parametrize("job", SHUFFLED_ONCE)
+def test_first_merge_shuffles_the_rows_once(spark, scratch, monkeypatch, job):
+    tables = {"email_send_events": sends_df(spark, [send("a"), send("b")]), "leads": leads_df(spark), "sender_accounts": accounts_df(spark)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    hints = []
+    kind = type(tables["leads"])
+    hint = kind.hint
+    monkeypatch.setattr(kind, "hint", lambda self, name, *keys: hints.append(name) or hint(self, name, *keys))
+    try:
+        getattr(jobs, job)(spark, scratch).count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    assert "rebalance" not in hints
+
+
+def test_tables_with_older_buckets_are_merged_right(spark, scratch, log_files, monkeypatch):
+    t = read_source_tables(spark, tables_dir("odd"))
+    store = CurrentSendStore(spark, scratch, buckets=4)
+    with monkeypatch.context() as older:
+        older.setattr(CurrentSendStore, "_bucket", lambda self: F.pmod(F.xxhash64("send_id"), F.lit(4)).cast("int"))
+        store.merge(spark.read.parquet(log_files[0]), batch=log_files[0])
+    shutil.rmtree(store.layout_path)
+    store.merge_locations(log_files)
+    same(store.read(), current_sends(t.sends))
+
+
 def test_cube_store_takes_rows_of_any_sync_time(spark, scratch):
     t = read_source_tables(spark, tables_dir("odd"))
     store = CubeStore(spark, scratch, buckets=2)
