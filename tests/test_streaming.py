@@ -199,7 +199,7 @@ def test_first_merge_writes_the_table_once(spark, scratch, monkeypatch, job):
     assert (copied, stored) == ([], [2])
 
 
-SHUFFLED_ONCE = ["incremental_cube_refresh", "stream_cube"]
+SHUFFLED_ONCE = ["incremental_cube_refresh", "stream_cube", "stored_cube_slice"]
 
 
 @pytest.mark.parametrize("job", SHUFFLED_ONCE)
