@@ -16,8 +16,9 @@ weeks where the touched sends were stored before, within the touched buckets:
 
 The first batch is the whole table already.  Its reduced rows are written once, as partitions in
 a staging folder that then becomes the table by a rename.  They stay in the tasks that reduced
-them: the buckets follow the hash by which Spark deals rows out to tasks, so a task of a large
-batch holds few buckets and writes few files.
+them: a bucket holds the rows of neighbouring tasks, by the hash with which Spark deals rows out,
+so a task of a large batch holds few buckets and writes few files.  The number of tasks is recorded
+with the table, and later batches are put into the same buckets whatever their own number is.
 
 Merging is idempotent: merging the same rows again, or a row older than the stored state,
 changes nothing.  So a batch replayed after a failure cannot double count, and a resumed run
@@ -34,6 +35,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import uuid
 from collections.abc import Iterable
 
@@ -166,11 +168,20 @@ class CurrentSendStore:
 
     # -- merging
 
+    def _tasks(self) -> int:
+        """Over how many tasks the first batch was dealt out, or will be if there is no table yet."""
+        if self.exists():
+            # Tables made before this number was recorded have one task for each bucket.
+            return self.spark.read.schema("tasks int").parquet(self.layout_path).first().tasks or self.buckets
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return tasks * math.ceil(self.buckets / tasks)  # no bucket stays empty for want of tasks
+
     def _bucket(self) -> Column:
         """The bucket of a send.  Tables made before their layout was recorded use another hash."""
-        older = self.exists() and not path_exists(self.spark, self.layout_path)
-        hashed = F.xxhash64("send_id") if older else F.hash("send_id")
-        return F.pmod(hashed, F.lit(self.buckets)).cast("int")
+        if self.exists() and not path_exists(self.spark, self.layout_path):
+            return F.pmod(F.xxhash64("send_id"), F.lit(self.buckets)).cast("int")
+        tasks = self._tasks()
+        return F.floor(F.pmod(F.hash("send_id"), F.lit(tasks)) * self.buckets / tasks).cast("int")
 
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"send_week": send_week("send_date"), "bucket": self._bucket()})
@@ -196,9 +207,7 @@ class CurrentSendStore:
         staging_new = f"{self.root}/staging/{uuid.uuid4().hex}"
         first = not self.exists()
         if first:
-            # Only a number of tasks that the buckets divide keeps each bucket in few of them.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            self._write_partitions(new, staging_new, in_place=tasks % self.buckets == 0)
+            self._write_partitions(new, staging_new, in_place=True)
         else:
             new.write.option("compression", "zstd").parquet(staging_new)
         new = self.spark.read.schema(STORE_SCHEMA).parquet(staging_new)
@@ -219,7 +228,7 @@ class CurrentSendStore:
         intent.write.mode("overwrite").parquet(self._intent_folder(batch))
         weeks = _in_order(w for w, _ in affected)
         if first:
-            layout = self.spark.createDataFrame([("hash", self.buckets)], "bucket_by string, buckets int")
+            layout = self.spark.createDataFrame([("hash", self.buckets, self._tasks())], "bucket_by string, buckets int, tasks int")
             layout.coalesce(1).write.mode("overwrite").parquet(self.layout_path)
             rename(self.spark, staging_new, self.data)
             self._record(batch)

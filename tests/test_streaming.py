@@ -202,12 +202,18 @@ def test_first_merge_writes_the_table_once(spark, scratch, monkeypatch, job):
 SHUFFLED_ONCE = ["incremental_cube_refresh", "stream_cube", "stored_cube_slice"]
 
 
-@pytest.mark.parametrize("job", SHUFFLED_ONCE)
-def test_first_merge_shuffles_the_rows_once(spark, scratch, monkeypatch, job):
+# The number of tasks need not be a multiple of the buckets.
+SHUFFLED_ONCE_BY_ANY_NUMBER = ["stream_cube"]
+
+
+@pytest.mark.parametrize(
+    "job, tasks", [(job, 8) for job in SHUFFLED_ONCE] + [(job, tasks) for job in SHUFFLED_ONCE_BY_ANY_NUMBER for tasks in (3, 12)]
+)
+def test_first_merge_shuffles_the_rows_once(spark, scratch, monkeypatch, job, tasks):
     tables = {"email_send_events": sends_df(spark, [send("a"), send("b")]), "leads": leads_df(spark), "sender_accounts": accounts_df(spark)}
     for name, rows in tables.items():
         rows.write.parquet(f"{scratch}/{name}.parquet")
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    spark.conf.set("spark.sql.shuffle.partitions", str(tasks))
     hints = []
     kind = type(tables["leads"])
     hint = kind.hint
@@ -219,6 +225,23 @@ def test_first_merge_shuffles_the_rows_once(spark, scratch, monkeypatch, job):
     assert "rebalance" not in hints
 
 
+def test_first_merge_writes_one_bucket_a_task(spark, scratch):
+    rows = sends_df(spark, [send(f"s{i}") for i in range(300)])
+    store = CurrentSendStore(spark, scratch, buckets=8)
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.merge(rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    buckets = {r.send_id: r.bucket for r in store.read_all().collect()}
+    assert (len(store.read_all().inputFiles()), set(buckets.values())) == (12, set(range(8)))
+    # Another number of tasks later on leaves every send in its bucket.
+    store.merge(rows)
+    assert {r.send_id: r.bucket for r in store.read_all().collect()} == buckets
+
+
 def test_tables_with_older_buckets_are_merged_right(spark, scratch, log_files, monkeypatch):
     t = read_source_tables(spark, tables_dir("odd"))
     store = CurrentSendStore(spark, scratch, buckets=4)
