@@ -203,7 +203,7 @@ SHUFFLED_ONCE = ["incremental_cube_refresh", "stream_cube", "stored_cube_slice"]
 
 
 # The number of tasks need not be a multiple of the buckets.
-SHUFFLED_ONCE_BY_ANY_NUMBER = ["stream_cube"]
+SHUFFLED_ONCE_BY_ANY_NUMBER = ["stream_cube", "stored_cube_slice"]
 
 
 @pytest.mark.parametrize(
