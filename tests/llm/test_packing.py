@@ -74,6 +74,20 @@ def test_new_words_are_encoded_together(model):
         assert len(given) <= most
 
 
+def test_plain_words_skip_the_slow_preparation(model):
+    words = packing.WordTokenizer(model)
+    tokenizer = words.tokenizer
+    # Made-up texts: every plain character in several places, then special tokens and combining marks.
+    characters = [c for c in map(chr, range(0x2030)) if packing.PLAIN.fullmatch(c)]
+    plain = [text for c in characters for text in (c, f"A{c}b{c}{c}", f"1{c}'S") if c != packing.WORD_MARK]
+    words.tokenizer = None
+    got = words.encode(plain)
+    words.tokenizer = tokenizer
+    other = ["a <|endoftext|> b", "x<|ENDOFTEXT|>y", "e\u0301 E \u0301", "ΟΔΟΣ Σ", "\u212a \ufb01"]
+    got += words.encode(other)
+    assert [np.frombuffer(x, "<u4").tolist() for x in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in plain + other]
+
+
 def test_texts_are_taken_in_small_steps():
     batch = pa.RecordBatch.from_pydict({"text": ["x" * 500_000] * 12})
     assert [len(some) for some in arrow.steps(batch, "text")] == [4, 4, 4]
